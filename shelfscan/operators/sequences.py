@@ -46,8 +46,9 @@ def sessions(df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int =
     ).withColumn("_b", F.floor(F.col(ts_ms) / F.lit(bucket_ms)))
     running = flagged.withColumn(
         "_local_start",
+        # A range frame: scans at the same time are peers, so a tied session start is always seen.
         F.max("_start").over(
-            Window.partitionBy(key, "_b").orderBy(ts_ms).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            Window.partitionBy(key, "_b").orderBy(ts_ms).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
     summary = flagged.groupBy(key, "_b").agg(F.max("_start").alias("_last_start"))

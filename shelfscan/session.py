@@ -7,20 +7,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Also registers it as the SparkContext checkpoint directory, so
-    ``DataFrame.checkpoint()`` can cut long lineages.  A job that needs it
-    fails clearly when the setting is absent rather than guessing a
-    machine-local folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``; when the
+    session names none, a ``_checkpoints`` folder inside the session's
+    warehouse directory (the shared table storage) is used.  It is also
+    registered as the SparkContext checkpoint directory, so
+    ``DataFrame.checkpoint()`` can cut long lineages.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+        warehouse = spark.conf.get(WAREHOUSE_CONF)
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

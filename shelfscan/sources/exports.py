@@ -62,6 +62,30 @@ def receipt_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, RECEIPT_JSONL)
 
 
+# Schema of the flattened receipt export table (``receipt_docs``), for stream readers.
+RECEIPT_DOCS_SCHEMA = T.StructType(
+    [
+        T.StructField("_id", T.StringType()),
+        T.StructField("bonusPointsEarned", T.LongType()),
+        T.StructField("bonusPointsEarnedReason", T.StringType()),
+        T.StructField("createDate", T.LongType()),
+        T.StructField("dateScanned", T.LongType()),
+        T.StructField("finishedDate", T.LongType()),
+        T.StructField("modifyDate", T.LongType()),
+        T.StructField("pointsAwardedDate", T.LongType()),
+        T.StructField("pointsEarned", T.StringType()),
+        T.StructField("purchaseDate", T.LongType()),
+        T.StructField("purchasedItemCount", T.LongType()),
+        T.StructField("rewardsReceiptItemList", T.ArrayType(T.StringType())),
+        T.StructField("rewardsReceiptStatus", T.StringType()),
+        T.StructField("totalSpent", T.StringType()),
+        T.StructField("userId", T.StringType()),
+        T.StructField("export_batch", T.LongType()),
+        T.StructField("exported_at", T.TimestampNTZType()),
+    ]
+)
+
+
 # Raw export document, read leniently: numbers and dates as text (converted
 # afterwards) and line objects kept as their JSON text.
 _DATE = T.StructType([T.StructField("$date", T.StringType())])
