@@ -85,18 +85,19 @@ def materialize_report_tables(spark: SparkSession, base_dir: str, target: str |
     return storage.materialize_tables(spark, _docs(spark, base_dir), target)
 
 
-def run_receipt_reports(
-    spark: SparkSession, base_dir: str, target: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Store the report tables if absent, then report from the stored tables: (top brands, coverage)."""
+def run_receipt_reports(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """A report run: store the report tables if absent, then report from the stored tables.
+
+    Returns the top-five brands per scan month of the window; the barcode
+    coverage, the run's second result, is stored beside the tables as
+    ``barcode_coverage`` (read it with :func:`shelfscan.sources.storage.read_stored`).
+    """
     target = target or scratch_path(spark, "report-tables")
     storage.materialize_tables(spark, _docs(spark, base_dir), target)
     r, p, i = (storage.read_stored(spark, target, n) for n in ("receipts", "purchases", "items"))
-    return reports.run_receipt_reports(r, p, i, TOP_N, REPORT_START, REPORT_END)
-
-
-def run_receipt_reports_top(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_receipt_reports(spark, base_dir)[0]
+    top, coverage = reports.run_receipt_reports(r, p, i, TOP_N, REPORT_START, REPORT_END)
+    storage.write_table(spark, coverage, target, "barcode_coverage")
+    return top
 
 
 # Brand reports.
