@@ -30,6 +30,13 @@ def _rpi(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, Data
     return tables.build_receipts(docs), tables.build_purchases(docs), tables.build_items(docs)
 
 
+def _rpi_window(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tables for a scan-window report: receipts read only for the window's scans."""
+    docs = _docs(spark, base_dir)
+    in_window = reports.scanned_in_window(docs, REPORT_START, REPORT_END)
+    return tables.build_receipts(in_window), tables.build_purchases(docs), tables.build_items(docs)
+
+
 # Table builders.
 
 
@@ -108,11 +115,11 @@ def purchase_detail(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_brand_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.monthly_brand_ranking(*_rpi(spark, base_dir), REPORT_START, REPORT_END)
+    return reports.monthly_brand_ranking(*_rpi_window(spark, base_dir), REPORT_START, REPORT_END)
 
 
 def top_brands_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_brands_by_month(*_rpi(spark, base_dir), TOP_N, REPORT_START, REPORT_END)
+    return reports.top_brands_by_month(*_rpi_window(spark, base_dir), TOP_N, REPORT_START, REPORT_END)
 
 
 def top_brands_all_months(spark: SparkSession, base_dir: str) -> DataFrame:

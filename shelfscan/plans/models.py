@@ -36,13 +36,28 @@ OPEN = ("PENDING", "SUBMITTED")
 
 
 def _words(description: Column, barcode: Column) -> Column:
-    text = F.lower(F.coalesce(description, F.lit("")))
-    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
+    """Hashed-feature tokens: description words, its leading one to three words, and barcode prefixes.
+
+    Brand names usually open a product description, so the leading words
+    are kept as tokens of their own.
+    """
+    text = F.lower(F.trim(F.coalesce(description, F.lit(""))))
+    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
+    lead = F.array(
+        *[
+            F.concat(F.lit(f"lead{k}:"), F.array_join(F.slice(words, 1, k), " "))
+            for k in (1, 2, 3)
+        ]
+    )
     prefixes = F.array(
         F.concat(F.lit("bc5:"), F.substring(barcode, 1, 5)),
         F.concat(F.lit("bc7:"), F.substring(barcode, 1, 7)),
     )
-    return F.concat(words, F.filter(prefixes, lambda p: p.isNotNull() & (F.length(p) > 4)))
+    return F.concat(
+        F.filter(words, lambda w: F.length(w) > 1),
+        F.filter(lead, lambda t: ~t.endswith(":")),
+        F.filter(prefixes, lambda p: p.isNotNull() & (F.length(p) > 4)),
+    )
 
 
 def brand_lines(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.functions.dates import month_label, month_starts, month_year_label, year_label, year_month_label
+from shelfscan.functions.dates import date_to_epoch_ms, month_label, month_starts, month_year_label, year_label, year_month_label
 
 JOIN_KEYS = ["receiptId", "purchaseDate", "userId"]
 
@@ -55,6 +55,20 @@ def in_window(ts: Column, start: str, end: str) -> Column:
     )
 
 
+def scanned_in_window(docs: DataFrame, start: str, end: str) -> DataFrame:
+    """Documents scanned in the window, filtered on the raw epoch milliseconds.
+
+    A plain range on a stored column, so Parquet scans receive it as a
+    pushed filter and skip row groups outside the window.  Use it for the
+    receipts side of a windowed report only: a line may join an in-window
+    version of its receipt from any document.
+    """
+    lo, hi = _window_bounds(start, end)
+    return docs.filter(
+        (F.col("dateScanned") >= F.lit(date_to_epoch_ms(lo))) & (F.col("dateScanned") < F.lit(date_to_epoch_ms(hi)))
+    )
+
+
 def month_bucket(ts: Column, start: str = "2021-01-01", end: str = "2021-03-01") -> Column:
     """"MM-yyyy" of the calendar month of ``ts`` inside the window, else "N/A" (NULL included)."""
     return F.when(in_window(ts, start, end), month_year_label(ts)).otherwise(F.lit("N/A"))
