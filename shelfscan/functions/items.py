@@ -84,8 +84,9 @@ def whole_number(text: Column) -> Column:
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
-def _typed(parsed: Column, field: str) -> Column:
-    raw = parsed.getField(field)
+def typed_field(item: Column, field: str) -> Column:
+    """One field of a parsed line struct (see :func:`parse_items`), converted to its type."""
+    raw = item.getField(field)
     if field in ITEM_BIGINT_FIELDS:
         return whole_number(raw)
     if field in ITEM_BOOLEAN_FIELDS:
@@ -93,12 +94,12 @@ def _typed(parsed: Column, field: str) -> Column:
     return raw
 
 
-def parse_item(text: Column, fields: tuple[str, ...] = ITEM_FIELDS) -> Column:
-    """Struct of the requested line fields, typed, from one element's JSON text."""
-    parsed = F.from_json(text, ITEM_TEXT_SCHEMA)
-    return F.struct(*[_typed(parsed, f).alias(f) for f in fields])
+def parse_items(lines: Column, fields: tuple[str, ...] = ITEM_FIELDS) -> Column:
+    """The line list parsed element by element into structs of the requested text fields.
 
-
-def item_field(text: Column, field: str) -> Column:
-    """One typed field of a line's JSON text (for use inside higher-order functions)."""
-    return _typed(F.from_json(text, ITEM_TEXT_SCHEMA), field)
+    Parsing inside ``transform`` keeps a single parse per element: field
+    accesses on the exploded struct cannot be split into one parse per
+    field, as they would be on a bare ``from_json``.
+    """
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    return F.transform(lines, lambda x: F.from_json(x, schema))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscan.functions.items import ITEM_FIELDS, parse_item
+from shelfscan.functions.items import ITEM_FIELDS, parse_items, typed_field
 
 LINES = "rewardsReceiptItemList"
 
@@ -71,9 +71,9 @@ def explode_lines(docs: DataFrame, header: dict[str, Column], fields: tuple[str,
     (even NULL), as in the normalised tables.
     """
     line_fields = tuple(f for f in fields if f not in header)
-    exploded = docs.select(*[c.alias(n) for n, c in header.items()], F.explode(F.col(LINES)).alias("_line"))
-    item = parse_item(F.col("_line"), line_fields)
-    return exploded.select(*header.keys(), *[item.getField(f).alias(f) for f in line_fields])
+    exploded = docs.select(*[c.alias(n) for n, c in header.items()], F.explode(parse_items(F.col(LINES), line_fields)).alias("_line"))
+    item = F.col("_line")
+    return exploded.select(*header.keys(), *[typed_field(item, f).alias(f) for f in line_fields])
 
 
 def has_lines(docs_col: str = LINES) -> Column:

@@ -41,9 +41,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its scan yields fewer partitions than cores.
+
+    An export written as one file with one row group is read by a single
+    task, and line parsing would then run on one core.  A large export
+    already scans as many partitions as it has row groups, and is returned
+    as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One Parquet export table under ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """One Parquet export table under ``base_dir``, spread over the cores if it scans as too few partitions."""
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def receipt_docs(spark: SparkSession, base_dir: str) -> DataFrame:
