@@ -110,8 +110,11 @@ def receipts_without_lines(docs: DataFrame) -> DataFrame:
 def orphan_receipt_users(docs: DataFrame, user_docs: DataFrame) -> DataFrame:
     """User ids on receipts that match no user document exactly, with their distinct receipt count."""
     known = user_docs.select(F.col("_id").alias("userId")).distinct()
-    orphans = docs.select("userId", "_id").filter(F.col("userId").isNotNull()).join(known, "userId", "left_anti")
-    return orphans.groupBy("userId").agg(F.count_distinct("_id").alias("receipts"))
+    # Count per user before the anti-join, so the busiest user is one row when it reaches the join.
+    per_user = (
+        docs.filter(F.col("userId").isNotNull()).groupBy("userId").agg(F.count_distinct("_id").alias("receipts"))
+    )
+    return per_user.join(known, "userId", "left_anti")
 
 
 def barcode_variants(items: DataFrame) -> DataFrame:
@@ -134,9 +137,9 @@ def unknown_brand_codes(items: DataFrame, brand_docs: DataFrame) -> DataFrame:
     loose = exact.select(F.upper(F.trim("brandCode")).alias("_norm")).distinct().withColumn("near_match", F.lit(True))
     unknown = (
         items.filter(F.col("brandCode").isNotNull())
-        .join(exact, "brandCode", "left_anti")
         .groupBy("brandCode")
         .agg(F.count(F.lit(1)).alias("items"))
+        .join(exact, "brandCode", "left_anti")
     )
     return (
         unknown.withColumn("_norm", F.upper(F.trim("brandCode")))

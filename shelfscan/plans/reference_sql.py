@@ -6,6 +6,9 @@ result in the plainest form -- explode, distinct, join, group -- so the
 Spark plans, which are written for scale, can be checked against it.
 """
 
+from shelfscan.functions.items import ITEM_BIGINT_FIELDS, ITEM_BOOLEAN_FIELDS, ITEM_FIELDS
+from shelfscan.functions.text import US_STATE_CODES
+
 # Lines of every document: one row per list element, with the header fields the tables inherit.
 LINES_CTE = """lines AS (
   SELECT _id AS receiptId, userId, purchaseDate, unnest(rewardsReceiptItemList) AS j FROM receipt_docs
@@ -368,6 +371,96 @@ SELECT _id AS receiptId, count(*) AS copies,
        count(DISTINCT export_batch) AS batches
 FROM d GROUP BY _id HAVING count(*) >= 2"""
 
+
+def _field(name: str) -> str:
+    raw = f"json_extract_string(j, '$.{name}')"
+    if name in ITEM_BIGINT_FIELDS:
+        return f"TRY_CAST({raw} AS BIGINT) AS {name}"
+    if name in ITEM_BOOLEAN_FIELDS:
+        return f"TRY_CAST({raw} AS BOOLEAN) AS {name}"
+    return f"{raw} AS {name}"
+
+
+BARCODE_COVERAGE_BY_BRAND = f"""WITH {LINES_CTE},
+distinct_lines AS (
+  SELECT DISTINCT receiptId, userId, purchaseDate, {", ".join(_field(f) for f in ITEM_FIELDS)}
+  FROM lines
+)
+SELECT brandCode, count(*) AS lines, CAST(count_if(barcode IS NULL) AS BIGINT) AS no_barcode_lines,
+       count_if(barcode IS NULL) / count(*) AS no_barcode_share
+FROM distinct_lines GROUP BY brandCode"""
+
+MATERIALIZE_REPORT_TABLES = f"""{TABLES_CTES}
+SELECT 'items' AS table_name, true AS written, (SELECT count(*) FROM items) AS row_count
+UNION ALL SELECT 'receipts', true, (SELECT count(*) FROM receipts)
+UNION ALL SELECT 'purchases', true, (SELECT count(*) FROM purchases)"""
+
+# Users, one row per id (rows equal in _id are copies).
+DEDUPE_USER_DOCS = f"SELECT DISTINCT * FROM ({BUILD_USERS_TABLE}) AS users"
+
+# Full US state and District of Columbia names, upper-cased, with their postal codes.
+STATE_NAMES_CTE = "state_names(name, code) AS (VALUES " + ", ".join(
+    f"('{name}', '{code}')" for name, code in US_STATE_CODES.items()
+) + ")"
+
+USERS_BY_STATE = f"""WITH {CURRENT_CTE},
+{STATE_NAMES_CTE},
+users AS ({DEDUPE_USER_DOCS}),
+scanners AS (SELECT DISTINCT userId FROM cur WHERE userId IS NOT NULL),
+coded AS (
+  SELECT u.*, upper(trim(u.state)) AS up,
+         u.userId IN (SELECT userId FROM scanners) AS scans
+  FROM users u
+)
+SELECT NULLIF(coalesce(n.code, c.up), '') AS state_code, count(*) AS users,
+       CAST(count_if(c.active) AS BIGINT) AS active_users, CAST(count_if(c.scans) AS BIGINT) AS scanning_users
+FROM coded c LEFT JOIN state_names n ON regexp_replace(c.up, '\\s+', ' ', 'g') = n.name
+GROUP BY ALL"""
+
+USER_SIGNUP_COHORTS = f"""WITH {CURRENT_CTE},
+users AS ({DEDUPE_USER_DOCS}),
+u AS (SELECT userId, strftime(dateCreated, '%Y-%m') AS cohort_month,
+             year(dateCreated) * 12 + month(dateCreated) - 1 AS cm FROM users),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM u GROUP BY cohort_month),
+active AS (
+  SELECT DISTINCT u.userId, u.cohort_month,
+         CAST(year(epoch_ms(c.dateScanned)) * 12 + month(epoch_ms(c.dateScanned)) - 1 - u.cm AS INTEGER) AS months_after
+  FROM cur c JOIN u ON c.userId = u.userId
+)
+SELECT a.cohort_month, a.months_after, s.cohort_size, count(*) AS active_users
+FROM active a JOIN sizes s ON a.cohort_month = s.cohort_month
+WHERE a.months_after >= 0
+GROUP BY ALL"""
+
+LATE_RECEIPTS = """WITH per_batch AS (SELECT export_batch, max(dateScanned) AS m FROM receipt_docs GROUP BY export_batch),
+before AS (
+  SELECT export_batch,
+         max(m) OVER (ORDER BY export_batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM per_batch
+)
+SELECT d.export_batch, count(*) AS documents,
+       CAST(count_if(coalesce(d.dateScanned < b.prev - 7 * 86400000, false)) AS BIGINT) AS late_documents
+FROM receipt_docs d JOIN before b ON d.export_batch = b.export_batch
+GROUP BY d.export_batch"""
+
+SCAN_SESSIONS = """WITH first_scan AS (
+  SELECT _id, min((dateScanned, userId IS NULL, userId)) AS s FROM receipt_docs GROUP BY _id
+),
+scans AS (SELECT s[3] AS userId, s[1] AS ts FROM first_scan WHERE s[3] IS NOT NULL),
+flagged AS (
+  SELECT userId, ts,
+         CASE WHEN lag(ts) OVER (PARTITION BY userId ORDER BY ts) IS NULL
+                OR ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts) > 1800000 THEN 1 ELSE 0 END AS starts
+  FROM scans
+),
+numbered AS (
+  SELECT userId, ts,
+         sum(starts) OVER (PARTITION BY userId ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k
+  FROM flagged
+)
+SELECT userId, epoch_ms(min(ts)) AS session_start, epoch_ms(max(ts)) AS session_end, count(*) AS receipts
+FROM numbered GROUP BY userId, k"""
+
 # Every query with a reference statement, by query name.
 REFERENCE_SQL = {
     "build_receipts_table": BUILD_RECEIPTS_TABLE,
@@ -411,4 +504,11 @@ REFERENCE_SQL = {
     "items_with_brands": ITEMS_WITH_BRANDS,
     "rewards_partner_summary": REWARDS_PARTNER_SUMMARY,
     "duplicate_receipt_docs": DUPLICATE_RECEIPT_DOCS,
+    "barcode_coverage_by_brand": BARCODE_COVERAGE_BY_BRAND,
+    "materialize_report_tables": MATERIALIZE_REPORT_TABLES,
+    "run_receipt_reports": TOP_BRANDS_BY_MONTH,
+    "dedupe_user_docs": DEDUPE_USER_DOCS,
+    "users_by_state": USERS_BY_STATE,
+    "user_signup_cohorts": USER_SIGNUP_COHORTS,
 }
+

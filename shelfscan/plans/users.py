@@ -36,12 +36,16 @@ def user_signup_cohorts(user_docs: DataFrame, docs: DataFrame) -> DataFrame:
         month_index(F.col("dateCreated")).alias("_cm"),
     )
     sizes = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    scans = _scanning_users(docs).select("userId", month_index(epoch_ms_to_ts(F.col("dateScanned"))).alias("_sm"))
+    # Distinct (user, scan month) first: the busiest user becomes one row per month before the join.
+    scans = (
+        _scanning_users(docs)
+        .select("userId", month_index(epoch_ms_to_ts(F.col("dateScanned"))).alias("_sm"))
+        .distinct()
+    )
     active = (
         scans.join(users, "userId", "inner")
         .select("userId", "cohort_month", (F.col("_sm") - F.col("_cm")).cast("int").alias("months_after"))
         .filter(F.col("months_after") >= 0)
-        .distinct()
         .groupBy("cohort_month", "months_after")
         .agg(F.count(F.lit(1)).alias("active_users"))
     )

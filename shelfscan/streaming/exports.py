@@ -336,8 +336,14 @@ _SESSIONS_SCHEMA = T.StructType(
 _TOUCHED_SCHEMA = T.StructType([T.StructField("userId", T.StringType())])
 
 
+def _scan_order(scanned: str, user: str):
+    """Earliest scan first; among equally early rows, one that names a user."""
+    return F.struct(F.col(scanned).alias("scanned"), F.col(user).isNull().alias("no_user"), F.col(user).alias("userId"))
+
+
 def _first_scans(scans: DataFrame) -> DataFrame:
-    picked = scans.groupBy("receiptId").agg(F.min(F.struct("scanned", "userId")).alias("_s"))
+    """Each receipt's earliest scan and the user of that scan."""
+    picked = scans.groupBy("receiptId").agg(F.min(_scan_order("scanned", "userId")).alias("_s"))
     return picked.select("receiptId", F.col("_s.scanned").alias("scanned"), F.col("_s.userId").alias("userId"))
 
 
@@ -349,7 +355,7 @@ def _sessions_batch(log: BatchLog, docs: DataFrame, batch_id: int, gap_ms: int)
         new.join(o, "receiptId", "left")
         .filter(
             F.col("_os").isNull()
-            | (F.struct("scanned", "userId") < F.struct(F.col("_os").alias("scanned"), F.col("_ou").alias("userId")))
+            | (_scan_order("scanned", "userId") < _scan_order("_os", "_ou"))
         )
         .persist()
     )

@@ -7,7 +7,10 @@ import os
 import pytest
 
 from shelfscan import jobs
+from shelfscan.plans import reference_sql
 from shelfscan.plans.reference_sql import REFERENCE_SQL
+from shelfscan.sources import exports
+from shelfscan.streaming import exports as st
 from tests.compare import duck, same_rows
 
 FOLDERS = ("sf0.001", "odd")
@@ -26,3 +29,17 @@ def test_query_matches_reference(spark, folder, name):
     path, con = folder
     ok, why = same_rows(getattr(jobs, name)(spark, path), con, REFERENCE_SQL[name])
     assert ok, why
+
+
+BATCH_OF_STREAMS = {
+    "late_receipts_from_docs": reference_sql.LATE_RECEIPTS,
+    "sessions_from_docs": reference_sql.SCAN_SESSIONS,
+}
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_OF_STREAMS))
+def test_stream_batch_counterparts_match_reference(spark, folder, name):
+    path, con = folder
+    docs = exports.receipt_docs(spark, path)
+    ok, why = same_rows(getattr(st, name)(docs), con, BATCH_OF_STREAMS[name])
+    assert ok, why
