@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,16 +73,31 @@ def state_code(state: Column) -> Column:
     return F.when(code != "", code)
 
 
-def normalize_text(s: str | None) -> str | None:
-    """NFC, trimmed, white-space runs collapsed to one space, case-folded."""
-    if s is None:
-        return None
-    s = unicodedata.normalize("NFC", s)
-    s = " ".join(s.split()).casefold()
-    return unicodedata.normalize("NFC", s)
+def _normalizer():
+    """The text normaliser, defined inside a function so it is shipped to Python workers by value."""
+    import unicodedata
+
+    def normalize_text(s: str | None) -> str | None:
+        """NFC, trimmed, white-space runs collapsed to one space, case-folded."""
+        if s is None:
+            return None
+        s = " ".join(unicodedata.normalize("NFC", s).split()).casefold()
+        return unicodedata.normalize("NFC", s)
+
+    return normalize_text
+
+
+normalize_text = _normalizer()
+
+
+def _description_udf():
+    norm = _normalizer()
+
+    def normalize(col: pd.Series) -> pd.Series:
+        return col.map(norm, na_action="ignore")
+
+    return F.pandas_udf(normalize, T.StringType())
 
 
-@F.pandas_udf(T.StringType())
-def normalize_description(col: pd.Series) -> pd.Series:
-    """Vectorised wrapper of :func:`normalize_text` (Spark SQL has no Unicode normalisation)."""
-    return col.map(normalize_text, na_action="ignore")
+# Vectorised description normaliser (Spark SQL has no Unicode normalisation).
+normalize_description = _description_udf()

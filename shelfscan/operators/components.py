@@ -8,11 +8,13 @@ half-trillion pairs that linking barcodes directly would need.
 
 Each round takes, for every right node, the least label of its left nodes,
 then gives every left node the least label of its right nodes (a pair of
-combinable ``min`` aggregates, so a huge right node is reduced map-side).
-Labels start as the node itself, so they converge to the least left node
-of each component.  Rounds stop when no label changes; the loop's only
-driver traffic is one count per round.  Lineage is cut every round with a
-reliable checkpoint in the session's checkpoint folder.
+combinable ``min`` aggregates, so a huge right node is reduced map-side),
+and lets each label jump to its own label's label, which shortens long
+chains geometrically.  Labels start as the node itself, so they converge
+to the least left node of each component.  Rounds stop when no label
+changes; the loop's only driver traffic is one count per round.  Lineage
+is cut every round with a reliable checkpoint in the session's checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -42,20 +44,23 @@ def bipartite_components(
     e = e.checkpoint()
     labels = e.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
     for _ in range(max_rounds):
-        right_min = e.join(labels, left, "inner").groupBy(right).agg(F.min("component").alias("_r"))
-        new = (
-            e.join(right_min, right, "inner")
+        # Each edge carries its left node's current label, so the change test needs no extra join.
+        carried = e.join(labels, left, "inner")
+        right_min = carried.groupBy(right).agg(F.min("component").alias("_r"))
+        hop = (
+            carried.join(right_min, right, "inner")
             .groupBy(left)
-            .agg(F.min("_r").alias("component"))
-            .checkpoint()
+            .agg(F.min("_r").alias("_new"), F.min("component").alias("_old"))
         )
-        changed = (
-            new.join(labels.withColumnRenamed("component", "_old"), left, "inner")
-            .filter(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
+        # Pointer jumping: a label is itself a node of the component, so its own label may be smaller.
+        jump = hop.select(F.col(left).alias("_new"), F.col("_new").alias("_via"))
+        new = (
+            hop.join(jump, "_new", "left")
+            .select(left, F.least("_new", F.coalesce("_via", "_new")).alias("component"), "_old")
+            .checkpoint()
         )
-        labels = new
+        changed = new.filter(F.col("component") != F.col("_old")).limit(1).count()
+        labels = new.drop("_old")
         if changed == 0:
             break
     else:
