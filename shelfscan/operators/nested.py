@@ -79,3 +79,14 @@ def explode_lines(docs: DataFrame, header: dict[str, Column], fields: tuple[str,
 def has_lines(docs_col: str = LINES) -> Column:
     """True when the line list is present and non-empty."""
     return F.coalesce(F.size(F.col(docs_col)) > 0, F.lit(False))
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Floating-point NaN becomes NULL, so de-duplication treats a missing number like any other NULL."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.nanvl(c, F.lit(None).cast(f.dataType))
+        cols.append(c.alias(f.name))
+    return df.select(*cols)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.dates import epoch_ms_to_ts, null_ts
 from shelfscan.functions.items import ITEM_FIELDS, item_type
-from shelfscan.operators.nested import LINES, explode_lines, flatten, has_lines
+from shelfscan.operators.nested import LINES, explode_lines, flatten, has_lines, nan_to_null
 from shelfscan.sources import exports
 
 TABLE_NAMES = ("users", "brands", "receipts", "purchases", "items", "rewards")
@@ -158,7 +158,7 @@ def header_column(docs: DataFrame, source: str, out: str, is_date: bool) -> Colu
 
 
 def normalize(docs: DataFrame, spec: TableSpec) -> DataFrame:
-    """Flat, de-duplicated table for ``spec``: explode, attach header, convert, project, distinct.
+    """Flat, de-duplicated table for ``spec``: explode, attach header, convert, project, clean NaN, distinct.
 
     Duplicates are removed after projection, so two lines agreeing on all
     output columns count once.  The de-duplication is a hash aggregate with
@@ -174,7 +174,7 @@ def normalize(docs: DataFrame, spec: TableSpec) -> DataFrame:
         flat = explode_lines(docs, header, line_fields)
     else:
         flat = docs.filter(has_lines()).select(*[c.alias(n) for n, c in header.items()])
-    out = flat.select(*spec.columns).distinct()
+    out = nan_to_null(flat.select(*spec.columns)).distinct()
     if spec.drop_all_null:
         out = out.na.drop(how="all")
     return out

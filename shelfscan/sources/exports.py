@@ -60,6 +60,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
+def union_exports(*frames: DataFrame) -> DataFrame:
+    """Stack export frames whose columns differ, by name; a column missing from one frame is NULL there."""
+    if not frames:
+        raise ValueError("no frames to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def receipt_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, RECEIPT_DOCS)
 

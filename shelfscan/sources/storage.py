@@ -89,19 +89,41 @@ def materialize_tables(
 
     Returns one row per table: ``written`` is True when this run stored it,
     ``row_count`` the rows of the stored table afterwards (existing tables
-    are counted as they are).  The parsed documents are cached while
-    several tables are built from them.
+    are counted as they are).
     """
     names = [n.lower() for n in names]
     unknown = [n for n in names if n not in _BUILDERS]
     if unknown:
         raise ValueError(f"unknown receipt tables: {unknown}")
     missing = [n for n in names if not table_exists(spark, target, n)]
-    cached = docs.persist() if len(missing) > 1 else docs
-    try:
-        written = {n: write_table(spark, _BUILDERS[n](cached), target, n) for n in missing}
-    finally:
-        if cached is not docs:
-            cached.unpersist()
+    # Each table reads only the columns it needs from the documents; at scale
+    # re-scanning those is cheaper than caching the whole input between writes.
+    written = {n: write_table(spark, _BUILDERS[n](docs), target, n) for n in missing}
     rows = [(n, written.get(n, False), read_stored(spark, target, n).count()) for n in names]
     return spark.createDataFrame(rows, MATERIALIZE_SCHEMA)
+
+
+def register_views(spark: SparkSession, target: str, names: Iterable[str] | None = None) -> list[str]:
+    """Register the published tables under ``target`` as temporary views of the same names, for SQL.
+
+    Returns the names registered.  With ``names`` unset, every published
+    table found under ``target`` is registered.
+    """
+    if names is None:
+        fs, root = _fs(spark, target)
+        names = [
+            st.getPath().getName()
+            for st in fs.listStatus(root)
+            if st.isDirectory() and not st.getPath().getName().startswith("_")
+        ]
+    done = []
+    for name in names:
+        read_stored(spark, target, name).createOrReplaceTempView(name)
+        done.append(name)
+    return done
+
+
+def query_tables(spark: SparkSession, target: str, sql: str, **params) -> DataFrame:
+    """Run SQL over the published tables under ``target``, with named parameters (``:name``) bound safely."""
+    register_views(spark, target)
+    return spark.sql(sql, args=params or None)
