@@ -18,7 +18,7 @@ from shelfscan.functions.items import whole_number
 from shelfscan.operators.nested import LINES
 from shelfscan.operators.sequences import with_previous
 from shelfscan.operators.versions import current_documents, latest_by, version_order
-from shelfscan.plans.tables import RECEIPTS_SPEC, header_column, normalize
+from shelfscan.plans.tables import RECEIPTS_SPEC, header_column
 
 DAY_MS = 86_400_000
 
@@ -234,7 +234,3 @@ def user_scan_summary(docs: DataFrame, user_docs: DataFrame) -> DataFrame:
         )
     )
 
-
-def receipts_table_for_docs(docs: DataFrame) -> DataFrame:
-    """The receipts table of a set of documents (kept here for the streaming jobs)."""
-    return normalize(docs, RECEIPTS_SPEC)

@@ -46,8 +46,9 @@ def _window_bounds(start: str, end: str) -> tuple[_dt.date, _dt.date]:
 def in_window(ts: Column, start: str, end: str) -> Column:
     """True when ``ts`` falls in a calendar month from ``start`` up to ``end`` (exclusive).
 
-    Written as a plain range on the timestamp so it reaches the scan or the
-    join input as a pushed predicate.
+    A plain range on the converted timestamp, applied before the joins; to
+    skip data at the Parquet scan as well, filter the documents with
+    :func:`scanned_in_window`.
     """
     lo, hi = _window_bounds(start, end)
     return (ts >= F.lit(_dt.datetime(lo.year, lo.month, lo.day)).cast("timestamp_ntz")) & (

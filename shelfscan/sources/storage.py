@@ -127,3 +127,18 @@ def query_tables(spark: SparkSession, target: str, sql: str, **params) -> DataFr
     """Run SQL over the published tables under ``target``, with named parameters (``:name``) bound safely."""
     register_views(spark, target)
     return spark.sql(sql, args=params or None)
+
+
+def register_in_catalog(spark: SparkSession, target: str, database: str, names: Iterable[str] = REPORT_TABLES) -> list[str]:
+    """Make the published tables under ``target`` catalog tables ``database.<name>`` (external, Parquet).
+
+    Only complete tables are registered, and an existing catalog entry is
+    left as it is, so the catalog never points at a half-written folder.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    done = []
+    for name in names:
+        if table_exists(spark, target, name) and not spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.createTable(f"{database}.{name}", path=table_location(target, name), source="parquet")
+            done.append(name)
+    return done

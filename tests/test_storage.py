@@ -33,3 +33,14 @@ def test_unpublished_staging_is_ignored(spark, data_root, tmp_path):
     assert out["receipts"].written is True
     assert out["receipts"].row_count == tables.build_receipts(docs).count()
     assert out["purchases"].row_count == tables.build_purchases(docs).count()
+
+
+def test_catalog_registration_points_at_complete_tables(spark, data_root, tmp_path):
+    docs = exports.receipt_docs(spark, f"{data_root}/sf0.001")
+    target = str(tmp_path / "tables")
+    storage.write_table(spark, tables.build_items(docs), target, "items")
+    db = f"reports_{uuid.uuid4().hex[:8]}"
+    assert storage.register_in_catalog(spark, target, db) == ["items"]
+    assert spark.table(f"{db}.items").count() == tables.build_items(docs).count()
+    assert not spark.catalog.tableExists(f"{db}.receipts")
+    assert storage.register_in_catalog(spark, target, db) == []
