@@ -14,3 +14,17 @@ def test_top_brands_plan(spark, data_root):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
     assert "PushedFilters: [IsNotNull(dateScanned), GreaterThanOrEqual(dateScanned," in plan
+
+
+def test_lines_are_summed_before_the_items_join(spark, data_root):
+    plan = _plan(jobs.brand_units_by_scan_month(spark, f"{data_root}/sf0.001"))
+    # The per-(barcode, month) sum sits below the join with the product table.
+    join_at = plan.index("Join [barcode")
+    assert "HashAggregate(keys=[barcode" in plan[join_at:]
+
+
+def test_user_sequences_window_per_bucket(spark, data_root):
+    plan = _plan(jobs.user_scan_summary(spark, f"{data_root}/sf0.001"))
+    raw = [line for line in plan.splitlines() if "Window [" in line and "lag(dateScanned" in line]
+    # The lag over raw scans is partitioned by user and hour bucket, not by user alone.
+    assert raw and all(line.split("], [")[-1].count("_b#") >= 1 for line in raw)
