@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from shelfscan import jobs
 
 
@@ -27,4 +29,5 @@ def test_user_sequences_window_per_bucket(spark, data_root):
     plan = _plan(jobs.user_scan_summary(spark, f"{data_root}/sf0.001"))
     raw = [line for line in plan.splitlines() if "Window [" in line and "lag(dateScanned" in line]
     # The lag over raw scans is partitioned by user and hour bucket, not by user alone.
-    assert raw and all(line.split("], [")[-1].count("_b#") >= 1 for line in raw)
+    partitions = [re.search(r"\], \[([^\]]*)\], \[[^\]]*\]$", line).group(1) for line in raw]
+    assert raw and all("userId#" in p and "_b#" in p for p in partitions)
