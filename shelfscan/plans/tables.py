@@ -157,13 +157,10 @@ def header_column(docs: DataFrame, source: str, out: str, is_date: bool) -> Colu
     return epoch_ms_to_ts(c) if is_date else c
 
 
-def normalize(docs: DataFrame, spec: TableSpec) -> DataFrame:
-    """Flat, de-duplicated table for ``spec``: explode, attach header, convert, project, clean NaN, distinct.
+def flat_rows(docs: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of ``spec``'s table before de-duplication: explode, attach header, convert, project, clean NaN.
 
-    Duplicates are removed after projection, so two lines agreeing on all
-    output columns count once.  The de-duplication is a hash aggregate with
-    a map-side partial step, so repeated documents collapse before the
-    shuffle.
+    Rows in which every column is NULL are dropped when the spec asks for it.
     """
     header = {out: header_column(docs, src, out, out in spec.dates) for out, src in spec.header.items()}
     if spec.explode:
@@ -174,12 +171,23 @@ def normalize(docs: DataFrame, spec: TableSpec) -> DataFrame:
         flat = explode_lines(docs, header, line_fields)
     else:
         flat = docs.filter(has_lines()).select(*[c.alias(n) for n, c in header.items()])
-    out = nan_to_null(flat.select(*spec.columns)).distinct()
+    out = nan_to_null(flat.select(*spec.columns))
     if spec.drop_all_null:
         out = out.na.drop(how="all")
     return out
 
 
+def normalize(docs: DataFrame, spec: TableSpec) -> DataFrame:
+    """Flat, de-duplicated table for ``spec``: :func:`flat_rows`, then distinct.
+
+    Duplicates are removed after projection, so two lines agreeing on all
+    output columns count once.  The de-duplication is a hash aggregate with
+    a map-side partial step, so repeated documents collapse before the
+    shuffle.
+    """
+    return flat_rows(docs, spec).distinct()
+
+
 def build_receipts(docs: DataFrame) -> DataFrame:
     """Distinct receipt headers with six converted dates, for receipts with at least one line.
 

@@ -11,23 +11,26 @@ read with ``read_*``.
   (``dropDuplicates``, streaming aggregation) with exactly-once sinks.
 * Current receipts keep one row per receipt in the aggregation state and
   emit changed rows per micro-batch.
-* Top brands, late arrivals and scan sessions need joins against all
-  earlier data or per-user recomputation; they run in ``foreachBatch`` over
-  a :class:`BatchLog`, each batch computed only from earlier batches.
+* Top brands joins headers, lines and items as they arrive in two keyed
+  ``applyInPandasWithState`` steps (per receipt, then per barcode).
+* Late arrivals and scan sessions run in ``foreachBatch`` over a
+  :class:`BatchLog`, each batch computed only from earlier batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfscan.functions.dates import epoch_ms_to_ts, month_label, month_year_label, year_label
 from shelfscan.operators.nested import has_lines
 from shelfscan.operators.sequences import sessions
 from shelfscan.plans import reports
-from shelfscan.plans.tables import RECEIPTS_SPEC, build_items, build_purchases, build_receipts, header_column
+from shelfscan.plans.tables import ITEMS_SPEC, PURCHASES_SPEC, RECEIPTS_SPEC, build_purchases, flat_rows, header_column
 from shelfscan.sources.exports import RECEIPT_DOCS_SCHEMA
 from shelfscan.streaming.batchlog import BatchLog
 
@@ -153,95 +156,169 @@ def read_barcode_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # Top brands per scan month.
 
-def _line_sums(r: DataFrame, p: DataFrame) -> DataFrame:
-    """Joined lines of receipt and purchase rows summed per (barcode, scan month)."""
-    keys = reports.JOIN_KEYS
-    lines = r.select(*keys, "dateScanned").join(
-        p.select(*keys, "barcode", "quantityPurchased").filter(F.col("barcode").isNotNull()), keys, "inner"
-    )
-    return lines.groupBy("barcode", F.trunc(F.to_date("dateScanned"), "month").alias("month_start")).agg(
-        F.sum("quantityPurchased").alias("q"), F.count(F.lit(1)).alias("n")
-    )
+_BRAND_DELTAS = T.StructType(
+    [
+        T.StructField("brandCode", T.StringType()),
+        T.StructField("month_start", T.StringType()),
+        T.StructField("q", T.LongType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+_BARCODE_STATE = T.StructType(
+    [
+        T.StructField("months", T.ArrayType(T.StringType())),
+        T.StructField("month_units", T.ArrayType(T.LongType())),
+        T.StructField("month_lines", T.ArrayType(T.LongType())),
+        T.StructField("items", T.ArrayType(T.StringType())),
+        T.StructField("item_brands", T.ArrayType(T.StringType())),
+    ]
+)
 
 
-def _brand_totals(sums: DataFrame, variants: DataFrame) -> DataFrame:
-    return (
-        sums.join(variants, "barcode", "inner")
-        .groupBy("brandCode", "month_start")
-        .agg(F.sum(F.col("q") * F.col("variants")).alias("q"), F.sum(F.col("n") * F.col("variants")).alias("n"))
+def _none(v):
+    """A pandas cell as a Python value, with NaN and NA as None."""
+    return None if pd.isna(v) else v
+
+
+def _add(acc: dict, key, q, n: int) -> None:
+    """Adds ``q`` units (NULL ignored, as SQL ``sum`` does) and ``n`` lines to ``acc[key]``."""
+    old_q, old_n = acc.get(key, (None, 0))
+    acc[key] = (old_q if q is None else (old_q or 0) + int(q), old_n + n)
+
+
+def _frame(acc: dict, first: str) -> pd.DataFrame:
+    rows = [(k[0], k[1], q, n) for k, (q, n) in acc.items()]
+    out = pd.DataFrame(rows, columns=[first, "month_start", "q", "n"])
+    out["q"] = out["q"].astype("Int64")
+    out["n"] = out["n"].astype("int64")
+    return out
+
+
+def _barcode_brands_step(key, frames, state):
+    """Per barcode: change in units per (brandCode, scan month).
+
+    The state holds the line sums per scan month and the distinct items rows
+    (with brand) of this barcode.  New line sums count once per items row
+    carrying a brand; earlier line sums count once more per new items row.
+    """
+    old = state.get if state.exists else ([], [], [], [], [])
+    months, month_units, month_lines, items, item_brands = (list(x) for x in old)
+    sums = {m: (_none(q), int(n)) for m, q, n in zip(months, month_units, month_lines)}
+    seen_items = set(items)
+    new_sums: dict = {}
+    new_items: dict[str, str] = {}
+    for f in frames:
+        for kind, fp, brand, month, q, n in zip(f["kind"], f["fp"], f["brandCode"], f["month_start"], f["q"], f["n"]):
+            if kind == "i":
+                if fp not in seen_items:
+                    new_items.setdefault(fp, _none(brand))
+            else:
+                _add(new_sums, month, _none(q), int(n))
+    if not new_sums and not new_items:
+        return
+    acc: dict = {}
+    all_brands = item_brands + list(new_items.values())
+    for month, (q, n) in new_sums.items():
+        for brand in all_brands:
+            _add(acc, (brand, month), q, n)
+    for month, (q, n) in sums.items():
+        for brand in new_items.values():
+            _add(acc, (brand, month), q, n)
+    for month, (q, n) in new_sums.items():
+        _add(sums, month, q, n)
+    state.update(
+        (
+            list(sums),
+            [q for q, _ in sums.values()],
+            [n for _, n in sums.values()],
+            items + list(new_items),
+            all_brands,
+        )
     )
+    if acc:
+        yield _frame(acc, "brandCode")
 
 
-def _top_brands_batch(log: BatchLog, docs: DataFrame, batch_id: int) -> None:
-    docs = docs.drop("export_batch", "exported_at").persist()
-    try:
-        r_b, p_b, i_b = build_receipts(docs), build_purchases(docs), build_items(docs)
-        r_old = log.read_rows("receipts", r_b.schema, batch_id)
-        p_old = log.read_rows("purchases", p_b.schema, batch_id)
-        i_old = log.read_rows("items", i_b.schema, batch_id)
-        d_r = r_b.subtract(r_old).persist()
-        d_p = p_b.subtract(p_old).persist()
-        d_i = i_b.subtract(i_old).persist()
-        sums_schema = T.StructType(
-            [
-                T.StructField("barcode", T.StringType()),
-                T.StructField("month_start", T.DateType()),
-                T.StructField("q", T.LongType()),
-                T.StructField("n", T.LongType()),
-            ]
+def _fingerprint(df: DataFrame) -> Column:
+    """The whole row as JSON text: equal rows, and only those, give equal text."""
+    return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+
+
+def brand_unit_changes(docs: DataFrame) -> DataFrame:
+    """Streaming changes in units per (brandCode, scan month) as receipt documents arrive.
+
+    Distinct header versions and distinct lines (each compared whole) meet
+    in a stream-stream inner join on the receipt join keys, whose state
+    store holds the rows by key; NULL keys never match, as in the batch
+    report.  The joined lines then meet the barcode's items rows in one
+    keyed stateful step per barcode, which holds only that barcode's line
+    sums per month and its distinct items rows.
+    """
+    keys = reports.JOIN_KEYS
+    present = F.col("receiptId").isNotNull() & F.col("purchaseDate").isNotNull() & F.col("userId").isNotNull()
+    r = flat_rows(docs, RECEIPTS_SPEC)
+    heads = (
+        r.filter(present & F.col("dateScanned").isNotNull())
+        .select(
+            *keys,
+            _fingerprint(r).alias("_head"),
+            F.date_format(F.trunc(F.to_date("dateScanned"), "month"), "yyyy-MM-dd").alias("month_start"),
         )
-        sums_old = log.read_rows("line_sums", sums_schema, batch_id)
-        # New joined lines: new headers with all lines, and old headers with new lines.
-        d_sums = _line_sums(d_r, p_old.unionByName(d_p)).unionByName(_line_sums(r_old, d_p))
-        d_sums = d_sums.groupBy("barcode", "month_start").agg(F.sum("q").alias("q"), F.sum("n").alias("n"))
-        v_new = reports.brand_variants(i_old.unionByName(d_i))
-        d_v = reports.brand_variants(d_i)
-        totals = _brand_totals(d_sums, v_new).unionByName(_brand_totals(sums_old, d_v))
-        totals = totals.groupBy("brandCode", "month_start").agg(F.sum("q").alias("q"), F.sum("n").alias("n"))
-        log.write(d_r, "receipts", batch_id)
-        log.write(d_p, "purchases", batch_id)
-        log.write(d_i, "items", batch_id)
-        log.write(d_sums, "line_sums", batch_id)
-        log.write(totals, "totals", batch_id)
-        for df in (d_r, d_p, d_i):
-            df.unpersist()
-    finally:
-        docs.unpersist()
+        .dropDuplicates(["_head"])
+    )
+    p = flat_rows(docs, PURCHASES_SPEC)
+    lines = (
+        p.filter(present & F.col("barcode").isNotNull())
+        .select(*keys, _fingerprint(p).alias("_line"), "barcode", F.col("quantityPurchased").cast("bigint").alias("q"))
+        .dropDuplicates(["_line"])
+    )
+    joined = heads.join(lines, keys, "inner").select(
+        "barcode",
+        F.lit("l").alias("kind"),
+        F.lit(None).cast("string").alias("fp"),
+        F.lit(None).cast("string").alias("brandCode"),
+        "month_start",
+        "q",
+        F.lit(1).cast("bigint").alias("n"),
+    )
+    i = flat_rows(docs, ITEMS_SPEC)
+    items = i.filter(F.col("barcode").isNotNull()).select(
+        "barcode",
+        F.lit("i").alias("kind"),
+        _fingerprint(i).alias("fp"),
+        "brandCode",
+        F.lit(None).cast("string").alias("month_start"),
+        F.lit(None).cast("bigint").alias("q"),
+        F.lit(None).cast("bigint").alias("n"),
+    )
+    return joined.unionByName(items).groupBy("barcode").applyInPandasWithState(
+        _barcode_brands_step, _BRAND_DELTAS, _BARCODE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def start_top_brands_by_month(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain brand totals per scan month as lines, headers and items rows arrive, in any order.
 
-    Each micro-batch keeps only rows new to the receipts, purchases and
-    items tables, and adds exactly the change in totals they cause: new
-    joined lines times all variants, plus earlier line sums times new
-    variants.  Line sums are kept per (barcode, month), so the second term
-    never rescans individual lines.
+    The changes from :func:`brand_unit_changes` are appended to a Parquet
+    folder under ``root`` with an exactly-once file sink; the keyed state
+    lives in the checkpoint, so a micro-batch costs work in proportion to
+    its own rows and the keys they touch, not to the history.
     """
-    log = BatchLog(stream.sparkSession, root)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: _top_brands_batch(log, df, bid))
+    changes = brand_unit_changes(stream.drop("export_batch", "exported_at"))
+    writer = changes.writeStream.format("parquet").option("path", f"{root.rstrip('/')}/brand_changes").outputMode("append")
     return _start(writer, checkpoint, available_now)
 
 
-_TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("brandCode", T.StringType()),
-        T.StructField("month_start", T.DateType()),
-        T.StructField("q", T.LongType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-
-
 def read_top_brands_by_month(
     spark: SparkSession, root: str, n: int = 5, start: str = "2021-01-01", end: str = "2021-03-01"
 ) -> DataFrame:
-    """Top-n brands per scan month of the window from the running totals (ties kept)."""
-    totals = BatchLog(spark, root).read_rows("totals", _TOTALS_SCHEMA)
+    """Top-n brands per scan month of the window from the summed changes (ties kept)."""
+    changes = spark.read.schema(_BRAND_DELTAS).parquet(f"{root.rstrip('/')}/brand_changes")
     lo, hi = reports._window_bounds(start, end)
+    month_start = F.to_date("month_start")
     units = (
-        totals.filter((F.col("month_start") >= F.lit(lo)) & (F.col("month_start") < F.lit(hi)))
-        .groupBy("brandCode", "month_start")
+        changes.filter((month_start >= F.lit(lo)) & (month_start < F.lit(hi)))
+        .groupBy("brandCode", month_start.alias("month_start"))
         .agg(F.sum("q").cast("bigint").alias("monthly_purchase_cnt"))
         .select("brandCode", month_year_label(F.col("month_start")).alias("month"), "monthly_purchase_cnt")
     )
