@@ -11,8 +11,9 @@ read with ``read_*``.
   (``dropDuplicates``, streaming aggregation) with exactly-once sinks.
 * Current receipts keep one row per receipt in the aggregation state and
   emit changed rows per micro-batch.
-* Top brands joins headers, lines and items as they arrive in two keyed
-  ``applyInPandasWithState`` steps (per receipt, then per barcode).
+* Top brands joins distinct header versions and lines in a stream-stream
+  join on the receipt keys, then meets the items side in one keyed
+  ``applyInPandasWithState`` step per barcode.
 * Late arrivals and scan sessions run in ``foreachBatch`` over a
   :class:`BatchLog`, each batch computed only from earlier batches.
 """
@@ -426,8 +427,12 @@ def _first_scans(scans: DataFrame) -> DataFrame:
 
 def _sessions_batch(log: BatchLog, docs: DataFrame, batch_id: int, gap_ms: int) -> None:
     new = _first_scans(docs.select(F.col("_id").alias("receiptId"), F.col("dateScanned").alias("scanned"), "userId"))
-    old = _first_scans(log.read_rows("scans", _SCANS_SCHEMA, batch_id))
-    o = old.select("receiptId", F.col("scanned").alias("_os"), F.col("userId").alias("_ou"))
+    # The logged history is only ever filtered by keys of this batch (semi
+    # joins), so its rows are scanned but only those of the receipts and
+    # users the batch touches are shuffled and aggregated.
+    history = log.read_rows("scans", _SCANS_SCHEMA, batch_id)
+    prior = _first_scans(history.join(new.select("receiptId"), "receiptId", "left_semi"))
+    o = prior.select("receiptId", F.col("scanned").alias("_os"), F.col("userId").alias("_ou"))
     changed = (
         new.join(o, "receiptId", "left")
         .filter(
@@ -436,19 +441,31 @@ def _sessions_batch(log: BatchLog, docs: DataFrame, batch_id: int, gap_ms: int)
         )
         .persist()
     )
+    touched = (
+        changed.select("userId")
+        .unionByName(changed.select(F.col("_ou").alias("userId")))
+        .filter(F.col("userId").isNotNull())
+        .distinct()
+        .persist()
+    )
     try:
-        touched = (
-            changed.select("userId")
-            .unionByName(changed.select(F.col("_ou").alias("userId")))
-            .filter(F.col("userId").isNotNull())
+        # A receipt a touched user may hold now was either logged with that
+        # user before or changed in this batch; its first scan is the
+        # earliest of all its logged rows and its change.
+        changes = changed.select("receiptId", "scanned", "userId")
+        theirs = (
+            history.join(touched, "userId", "left_semi")
+            .select("receiptId")
+            .unionByName(changes.select("receiptId"))
             .distinct()
         )
-        current = _first_scans(old.unionByName(changed.select("receiptId", "scanned", "userId")))
+        current = _first_scans(history.join(theirs, "receiptId", "left_semi").unionByName(changes))
         mine = current.filter(F.col("userId").isNotNull()).join(touched, "userId", "left_semi")
         log.write(sessions(mine, "userId", "scanned", gap_ms), "sessions", batch_id)
-        log.write(changed.select("receiptId", "scanned", "userId"), "scans", batch_id)
+        log.write(changes, "scans", batch_id)
         log.write(touched, "touched", batch_id)
     finally:
+        touched.unpersist()
         changed.unpersist()
 
 

@@ -43,7 +43,7 @@ def _docs(spark, lines: list[str], batch: int) -> DataFrame:
     return parsed.select(*[F.col(f.name).cast(f.dataType) for f in RECEIPT_DOCS_SCHEMA.fields])
 
 
-def _stream_totals(spark, tmp: str, parts: list[DataFrame]) -> DataFrame:
+def _run_parts(spark, tmp: str, parts: list[DataFrame], start) -> str:
     """Deliver each part into one inbox and run the query over it, restarting from its checkpoint."""
     inbox, root, checkpoint = f"{tmp}/inbox", f"{tmp}/out", f"{tmp}/checkpoint"
     os.makedirs(inbox)
@@ -52,9 +52,14 @@ def _stream_totals(spark, tmp: str, parts: list[DataFrame]) -> DataFrame:
         part.coalesce(1).write.parquet(staged)
         for j, name in enumerate(sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))):
             os.rename(f"{staged}/{name}", f"{inbox}/part-{k:03d}-{j:03d}.parquet")
-        q = st.start_top_brands_by_month(st.export_stream(spark, inbox), root, checkpoint)
+        q = start(st.export_stream(spark, inbox), root, checkpoint)
         q.awaitTermination()
         assert q.exception() is None
+    return root
+
+
+def _stream_totals(spark, tmp: str, parts: list[DataFrame]) -> DataFrame:
+    root = _run_parts(spark, tmp, parts, st.start_top_brands_by_month)
     changes = spark.read.parquet(f"{root}/brand_changes")
     return changes.groupBy("brandCode", F.to_date("month_start").alias("month")).agg(
         F.sum("q").cast("bigint").alias("units"), F.sum("n").cast("bigint").alias("lines")
@@ -93,3 +98,31 @@ def test_stream_brand_totals_on_exports(spark, data_root, tmp_path):
     parts = [docs.filter(F.col("export_batch") <= cut), docs.filter(F.col("export_batch") > cut)]
     got = _stream_totals(spark, f"{tmp_path}/{uuid.uuid4().hex}", parts)
     assert _equal(got, _batch_totals(docs))
+
+
+# Scans made up for the test, minutes after 2021-01-01 00:00 UTC.  The second
+# part brings s7, which joins u1's two sessions into one; an earlier scan of
+# s5 by u3, which takes s5 away from u2; a copy of s6 naming u1, which had no
+# user at the same time; and a repeat of s1.
+SCANS_FIRST = [("s1", "u1", 0), ("s2", "u1", 50), ("s3", "u2", 10), ("s4", "u2", 20), ("s5", "u2", 40), ("s6", None, 1)]
+SCANS_SECOND = [("s7", "u1", 25), ("s5", "u3", 5), ("s6", "u1", 1), ("s1", "u1", 0)]
+
+
+def _scan_line(receipt: str, user: str | None, minute: int) -> str:
+    who = f'"userId":"{user}",' if user else ""
+    return (
+        f'{{"_id":{{"$oid":"{receipt}"}},{who}"dateScanned":{{"$date":{1609459200000 + minute * 60_000}}},'
+        '"rewardsReceiptItemList":[{"partnerItemId":"1","barcode":"A","quantityPurchased":1}]}'
+    )
+
+
+def test_stream_sessions_on_made_up_scans(spark, tmp_path):
+    first = _docs(spark, [_scan_line(*r) for r in SCANS_FIRST], 1)
+    second = _docs(spark, [_scan_line(*r) for r in SCANS_SECOND], 2)
+    root = _run_parts(spark, str(tmp_path), [first, second], st.start_scan_sessions)
+    got = st.read_scan_sessions(spark, root)
+    assert _equal(got, st.sessions_from_docs(first.unionByName(second)))
+    rows = sorted(
+        (r.userId, r.session_start.minute, r.session_end.minute, r.receipts) for r in got.collect()
+    )
+    assert rows == [("u1", 0, 50, 4), ("u2", 10, 20, 2), ("u3", 5, 5, 1)]
