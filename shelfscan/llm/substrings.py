@@ -16,14 +16,15 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscan.llm.tables import raw_texts, slices, stored
 
 WINDOW_WORDS = 20
 # Words in the runs of which a window's mark is the least hash.
-MARK_WORDS = 6
+MARK_WORDS = 4
 # Multiplier of the rolling hash, odd and so invertible modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -77,6 +78,17 @@ def _arrays(lists: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(lists).view(np.int64)))
 
 
+def seen_here(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which windows have an equal one at a smaller ``(id, start)`` among those given."""
+    order = np.lexsort((starts, ids, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = hashes[order][1:] != hashes[order][:-1]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    seen = np.zeros(len(order), bool)
+    seen[order] = (ids[order] != ids[first]) | (starts[order] != starts[first])
+    return seen
+
+
 def repeated_windows(docs: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
     """Of ``docs`` (``id, text``): ``id, starts`` of the windows seen earlier, and ``id`` of whole copies."""
     kind = docs.schema["id"].dataType.simpleString()
@@ -104,25 +116,29 @@ def repeated_windows(docs: DataFrame, window_words: int) -> tuple[DataFrame, Dat
     suspects = marks.join(shared, "mark").groupBy("id").agg(F.collect_list("mark").alias("marks"))
 
     def gather(batches):
-        for batch in slices(batches):
-            ids, starts, found = [], [], []
+        for batch in slices(batches, 2048):
+            owners, starts, found = [], [], []
             marked = batch.column("marks")
             for row, text in enumerate(raw_texts(batch, "text")):
                 hashes, marks = windows(text.split(), window_words)
                 at = np.flatnonzero(np.isin(marks, marked[row].values.to_numpy().view(np.uint64)))
-                ids.append(np.full(len(at), row, np.int32))
+                owners.append(np.full(len(at), row, np.int32))
                 starts.append(at)
                 found.append(hashes[at])
-            rows = pa.array(np.concatenate(ids))
+            owner, start, hashes = np.concatenate(owners), np.concatenate(starts), np.concatenate(found)
+            order = pc.rank(batch.column("id"), tiebreaker="dense").to_numpy()[owner].astype(np.int64)
+            seen = seen_here(hashes, order, start)
+            # What is settled here needs no meeting: a passage in every document would fill one task.
+            hashes[seen] ^= (np.flatnonzero(seen).astype(np.uint64) + np.uint64(1)) * np.uint64(BASE)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(found).view(np.int64))],
-                ["id", "start", "hash"],
+                [batch.column("id").take(pa.array(owner)), pa.array(start.astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(seen)],
+                ["id", "start", "hash", "seen"],
             )
 
-    candidates = docs.join(suspects, "id").mapInArrow(gather, f"id {kind}, start int, hash bigint")
+    candidates = docs.join(suspects, "id").mapInArrow(gather, f"id {kind}, start int, hash bigint, seen boolean")
     place = F.struct("id", "start")
-    first = candidates.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    seen = candidates.join(first, "hash").filter(place != F.col("first"))
+    first = F.min(place).over(Window.partitionBy("hash", "seen"))
+    seen = candidates.withColumn("first", first).filter(F.col("seen") | (place != F.col("first")))
     return seen.groupBy("id").agg(F.collect_list("start").alias("starts")), copies
 
 
@@ -148,7 +164,8 @@ def without_repeats(
     text, and so does a row with a NULL id.  Other columns of ``docs`` are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    starts, copies = repeated_windows(rows.filter("id IS NOT NULL"), window_words)
+    named = rows.filter("id IS NOT NULL")
+    starts, copies = repeated_windows(named, window_words)
     known = starts.unionByName(copies.distinct().withColumn("starts", F.lit(None).cast("array<int>"))).withColumn("seen", F.lit(True))
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -174,7 +191,9 @@ def without_repeats(
             )
 
     schema = f"id {kind}, n_words bigint, n_removed bigint, removed array<struct<start:int,end:int>>, kept string"
-    return rows.join(known, "id", "left").mapInArrow(remove, schema).withColumnRenamed("id", id_col)
+    nameless = rows.filter("id IS NULL").select("*", F.lit(None).cast("array<int>").alias("starts"), F.lit(False).alias("seen"))
+    judged = named.join(known, "id", "left").unionByName(nameless)
+    return judged.mapInArrow(remove, schema).withColumnRenamed("id", id_col)
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
