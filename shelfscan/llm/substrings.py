@@ -129,16 +129,23 @@ def repeated_windows(docs: DataFrame, window_words: int) -> tuple[DataFrame, Dat
             order = pc.rank(batch.column("id"), tiebreaker="dense").to_numpy()[owner].astype(np.int64)
             seen = seen_here(hashes, order, start)
             # What is settled here needs no meeting: a passage in every document would fill one task.
-            hashes[seen] ^= (np.flatnonzero(seen).astype(np.uint64) + np.uint64(1)) * np.uint64(BASE)
+            # Such windows carry a negative start, and keys of this batch's own for small groups of them.
+            settled = np.arange(seen.sum()) // 256
+            hashes[seen] = (settled.astype(np.uint64) + np.uint64(1)) * (hashes[:1].sum() | np.uint64(1))
+            start = np.where(seen, -1 - start, start)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(owner)), pa.array(start.astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(seen)],
-                ["id", "start", "hash", "seen"],
+                [batch.column("id").take(pa.array(owner)), pa.array(start.astype(np.int32)), pa.array(hashes.view(np.int64))],
+                ["id", "start", "hash"],
             )
 
-    candidates = docs.join(suspects, "id").mapInArrow(gather, f"id {kind}, start int, hash bigint, seen boolean")
-    place = F.struct("id", "start")
-    first = F.min(place).over(Window.partitionBy("hash", "seen"))
-    seen = candidates.withColumn("first", first).filter(F.col("seen") | (place != F.col("first")))
+    candidates = docs.join(suspects, "id").mapInArrow(gather, f"id {kind}, start int, hash bigint")
+    place = F.when(F.col("start") >= 0, F.struct("id", "start"))
+    first = F.min(place).over(Window.partitionBy("hash"))
+    seen = (
+        candidates.withColumn("first", first)
+        .filter((F.col("start") < 0) | (place != F.col("first")))
+        .withColumn("start", F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start")))
+    )
     return seen.groupBy("id").agg(F.collect_list("start").alias("starts")), copies
 
 
