@@ -139,24 +139,32 @@ def quality_counts(docs: DataFrame, id_col: str, text_col: str, carry: bool = Fa
     return rows.mapInArrow(count, schema)
 
 
-def scored(counted: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Add ``base_failed``, ``quality`` (probability of good) and ``kept`` to counted rows.
+def with_pattern(counted: DataFrame) -> DataFrame:
+    """Add ``pattern``: the votes of all rules as one number, a digit from 0 to 2 each."""
+    return counted.withColumn("pattern", reduce(lambda code, v: code * 3 + v + 1, rules().values(), F.lit(0)))
+
+
+def fitted(counted: DataFrame) -> DataFrame:
+    """``pattern, quality``: the probability of good for each pattern of votes seen in ``counted``.
 
     The model is fitted on all rows with words: those that fail the base rules
     show it what bad documents look like.
     """
-    votes = rules()
-    voted = counted.withColumn(
-        "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    ).withColumn("pattern", reduce(lambda code, v: code * 3 + v + 1, votes.values(), F.lit(0)))
-    seen = voted.filter("n_words > 0").groupBy("pattern").count().collect()
+    seen = with_pattern(counted).filter("n_words > 0").groupBy("pattern").count().collect()
     codes, counts = np.array([r["pattern"] for r in seen], int), np.array([r["count"] for r in seen], float)
-    places = 3 ** np.arange(len(votes))[::-1]
+    places = 3 ** np.arange(len(rules()))[::-1]
     good = estimate(codes[:, None] // places % 3 - 1, counts) if len(codes) else []
-    known = counted.sparkSession.createDataFrame([(int(c), float(q)) for c, q in zip(codes, good, strict=True)], "pattern int, quality double")
-    # One row per vote pattern, at most 3 to the power of the rules.
+    rows = [(int(c), float(q)) for c, q in zip(codes, good, strict=True)]
+    return counted.sparkSession.createDataFrame(rows, "pattern int, quality double")
+
+
+def scored(counted: DataFrame, quality: DataFrame, min_words: int) -> DataFrame:
+    """Add ``base_failed``, ``quality`` (probability of good) and ``kept`` to counted rows."""
+    too_repetitive = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
     return (
-        voted.join(F.broadcast(known), "pattern", "left")
+        with_pattern(counted)
+        .withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
+        .join(F.broadcast(quality), "pattern", "left")  # at most 3 to the power of the rules
         .withColumn("quality", F.when(F.col("base_failed"), 0.0).otherwise(F.col("quality")))
         .withColumn("kept", F.col("quality") >= 0.5)
         .drop("pattern")
@@ -171,13 +179,17 @@ def document_quality(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     alone, so repeated rows and NULL ids need no care.  Other columns are ignored.
     """
     counted = stored(quality_counts(docs, id_col, text_col), "quality-counts")
-    return scored(counted, min_words).withColumnRenamed("id", id_col)
+    return scored(counted, fitted(counted), min_words).withColumnRenamed("id", id_col)
 
 
 def good_documents(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``document_quality`` would keep, with their columns unchanged."""
-    counted = stored(quality_counts(docs, text_col, text_col, carry=True).drop("id"), "quality-rows")
-    return scored(counted, min_words).filter("kept").select("doc.*")
+    """The rows of ``docs`` that ``document_quality`` would keep, with their columns unchanged.
+
+    Texts are counted twice, once to fit and once to filter, rather than stored in between.
+    """
+    quality = fitted(quality_counts(docs, text_col, text_col))
+    rows = quality_counts(docs.withColumn("_row", F.lit(0)), "_row", text_col, carry=True).drop("id")
+    return scored(rows, quality, min_words).filter("kept").select("doc.*").drop("_row")
 
 
 def documents_quality(spark: SparkSession, base_dir: str) -> DataFrame:
