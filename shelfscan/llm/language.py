@@ -110,9 +110,9 @@ def phrases(pieces: np.ndarray, lengths: np.ndarray, table: np.ndarray) -> np.nd
         code = pieces[step, :live]
         onward = flat[state[:live] * width + code]
         ended = onward < 0
-        count[:live] += ended
+        count[:live] += ended | (state[:live] == 0)
         state[:live] = np.where(ended, first[code], onward)
-    return count + (lengths > 0)
+    return count
 
 
 def identify(model: LanguageModel, texts: list[str | None], letters: np.ndarray, codes: np.ndarray) -> list[tuple[str, float]]:
