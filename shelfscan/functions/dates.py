@@ -64,17 +64,3 @@ def date_to_epoch_ms(day: str | _dt.date) -> int:
         day = _dt.date.fromisoformat(day)
     start = _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
     return int(start.timestamp() * 1000)
-
-
-def month_starts(start: str, end: str) -> list[_dt.date]:
-    """First days of each calendar month from ``start`` up to ``end`` (exclusive)."""
-    lo = _dt.date.fromisoformat(start)
-    hi = _dt.date.fromisoformat(end)
-    out = []
-    cur = _dt.date(lo.year, lo.month, 1)
-    if cur < lo:
-        cur = _dt.date(cur.year + (cur.month == 12), cur.month % 12 + 1, 1)
-    while cur < hi:
-        out.append(cur)
-        cur = _dt.date(cur.year + (cur.month == 12), cur.month % 12 + 1, 1)
-    return out

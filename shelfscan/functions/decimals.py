@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 DECIMAL_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# Scale kept while summing, so rounding happens once at the end.
+# Digits after the point that count in a sum.
+FRACTION_PATTERN = r"\.([0-9]{1,27})"
+
+# For statistics, where six places suffice.
 _WORK_TYPE = "decimal(38,6)"
 
 
@@ -28,10 +31,22 @@ def is_bad_decimal_text(c: Column) -> Column:
 
 
 def decimal_or_null(c: Column) -> Column:
-    """Exact ``decimal(38,6)`` of valid decimal text, else NULL."""
+    """``decimal(38,6)`` of valid decimal text, else NULL."""
     return F.when(is_decimal_text(c), c.try_cast(_WORK_TYPE))
 
 
 def sum_money(c: Column) -> Column:
-    """Sum of decimal text as ``decimal(38,2)``, skipping NULL and invalid text."""
-    return F.sum(decimal_or_null(c)).cast("decimal(38,2)")
+    """Sum of decimal text as ``decimal(38,2)``, rounded half up once at the end; NULL and invalid text are skipped.
+
+    Whole numbers and fractions are summed apart, so that neither many digits
+    before the point nor many after it are lost.
+    """
+    valid = F.when(is_decimal_text(c), c)
+    whole = F.sum(F.substring_index(valid, ".", 1).try_cast("decimal(38,0)"))
+    digits = F.concat(F.when(valid.startswith("-"), "-").otherwise(""), F.lit("0."), F.regexp_extract(valid, FRACTION_PATTERN, 1), F.lit("0"))
+    fraction = F.sum(digits.cast("decimal(28,28)"))
+    units = whole + F.floor(fraction)
+    rest = fraction - F.floor(fraction)
+    # Half up means away from zero, so below zero the distance to the next whole number is rounded.
+    total = F.when(units < 0, units + 1 - F.round(1 - rest, 2)).otherwise(units + F.round(rest, 2))
+    return total.cast("decimal(38,2)")

@@ -64,9 +64,14 @@ US_STATE_CODES = {
 }
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without white space of any kind at both ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
 def state_code(state: Column) -> Column:
     """Trimmed, upper-cased state text; full state names become postal codes; empty gives NULL."""
-    up = F.upper(F.trim(state))
+    up = F.upper(trimmed(state))
     spaced = F.regexp_replace(up, r"\s+", " ")
     names = F.create_map(*[x for kv in US_STATE_CODES.items() for x in map(F.lit, kv)])
     code = F.coalesce(names[spaced], up)

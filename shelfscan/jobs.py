@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscan.functions.decimals import DECIMAL_TEXT_PATTERN
 from shelfscan.plans import approx, clusters, models, quality, receipts, reports, tables, users
 from shelfscan.session import scratch_path
 from shelfscan.sources import exports, storage
@@ -20,6 +21,13 @@ REPORT_START = "2021-01-01"
 REPORT_END = "2021-03-01"
 TOP_N = 5
 
+# How receipt spend differs by outcome.
+SPEND_BY_STATUS = f"""
+SELECT rewardsReceiptStatus, count(*) AS receipts,
+       avg(CASE WHEN totalSpent RLIKE r'{DECIMAL_TEXT_PATTERN}' THEN CAST(totalSpent AS double) END) AS avg_spent,
+       sum(purchasedItemCount) AS items
+FROM receipts GROUP BY rewardsReceiptStatus"""
+
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.receipt_docs(spark, base_dir)
@@ -30,38 +38,48 @@ def _rpi(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, Data
     return tables.build_receipts(docs), tables.build_purchases(docs), tables.build_items(docs)
 
 
-def _rpi_window(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _rpi_window(spark: SparkSession, base_dir: str, start: str, end: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Tables for a scan-window report: receipts read only for the window's scans."""
     docs = _docs(spark, base_dir)
-    in_window = reports.scanned_in_window(docs, REPORT_START, REPORT_END)
+    in_window = reports.scanned_in_window(docs, start, end)
     return tables.build_receipts(in_window), tables.build_purchases(docs), tables.build_items(docs)
 
 
 # Table builders.
 
 
-def build_receipts_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.build_receipts(_docs(spark, base_dir))
+def _store(spark: SparkSession, df: DataFrame, target: str | None, name: str) -> DataFrame:
+    return storage.replace_table(spark, df, target or scratch_path(spark, "tables"), name)
+
+
+def build_receipts_table(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Build the receipts table, store it as ``receipts`` under ``target`` and return it."""
+    return _store(spark, tables.build_table_by_name(spark, "receipts", base_dir), target, "receipts")
 
 
-def build_purchases_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.build_purchases(_docs(spark, base_dir))
+def build_purchases_table(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Build the purchases table, store it as ``purchases`` under ``target`` and return it."""
+    return _store(spark, tables.build_table_by_name(spark, "purchases", base_dir), target, "purchases")
 
 
-def build_items_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.build_items(_docs(spark, base_dir))
+def build_items_table(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Build the items table, store it as ``items`` under ``target`` and return it."""
+    return _store(spark, tables.build_table_by_name(spark, "items", base_dir), target, "items")
 
 
-def build_rewards_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.build_rewards(_docs(spark, base_dir))
+def build_rewards_table(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Build the rewards table, store it as ``rewards`` under ``target`` and return it."""
+    return _store(spark, tables.build_table_by_name(spark, "rewards", base_dir), target, "rewards")
 
 
-def build_users_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.build_users(exports.user_docs(spark, base_dir))
+def build_users_table(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Build the users table, store it as ``users`` under ``target`` and return it."""
+    return _store(spark, tables.build_table_by_name(spark, "users", base_dir), target, "users")
 
 
-def build_brands_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.build_brands(exports.brand_docs(spark, base_dir))
+def build_brands_table(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Build the brands table, store it as ``brands`` under ``target`` and return it."""
+    return _store(spark, tables.build_table_by_name(spark, "brands", base_dir), target, "brands")
 
 
 def build_table_by_name(spark: SparkSession, base_dir: str, name: str = "purchases") -> DataFrame:
@@ -92,7 +110,9 @@ def materialize_report_tables(spark: SparkSession, base_dir: str, target: str |
     return storage.materialize_tables(spark, _docs(spark, base_dir), target)
 
 
-def run_receipt_reports(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+def run_receipt_reports(
+    spark: SparkSession, base_dir: str, target: str | None = None, start: str = REPORT_START, end: str = REPORT_END
+) -> DataFrame:
     """A report run: store the report tables if absent, then report from the stored tables.
 
     Returns the top-five brands per scan month of the window; the barcode
@@ -102,11 +122,26 @@ def run_receipt_reports(spark: SparkSession, base_dir: str, target: str | None =
     target = target or scratch_path(spark, "report-tables")
     storage.materialize_tables(spark, _docs(spark, base_dir), target)
     r, p, i = (storage.read_stored(spark, target, n) for n in ("receipts", "purchases", "items"))
-    top, coverage = reports.run_receipt_reports(r, p, i, TOP_N, REPORT_START, REPORT_END)
-    storage.write_table(spark, coverage, target, "barcode_coverage")
+    top, coverage = reports.run_receipt_reports(r, p, i, TOP_N, start, end)
+    storage.replace_table(spark, coverage, target, "barcode_coverage")
     return top
 
 
+def refresh_stored_tables(
+    spark: SparkSession, base_dir: str, target: str | None = None, names: tuple[str, ...] = tables.TABLE_NAMES
+) -> DataFrame:
+    """Rebuild the named tables from the present exports, in place of the stored ones."""
+    return storage.refresh_tables(spark, base_dir, target or scratch_path(spark, "tables"), names)
+
+
+def query_stored_tables(spark: SparkSession, base_dir: str, sql: str = SPEND_BY_STATUS, target: str | None = None) -> DataFrame:
+    """Result of an SQL text over the six stored tables, those not stored yet being built first."""
+    target = target or scratch_path(spark, "tables")
+    absent = [n for n in tables.TABLE_NAMES if not storage.table_exists(spark, target, n)]
+    storage.refresh_tables(spark, base_dir, target, absent)
+    return storage.query_tables(spark, target, sql)
+
+
 # Brand reports.
 
 
@@ -114,12 +149,12 @@ def purchase_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.purchase_detail(*_rpi(spark, base_dir))
 
 
-def monthly_brand_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.monthly_brand_ranking(*_rpi_window(spark, base_dir), REPORT_START, REPORT_END)
+def monthly_brand_ranking(spark: SparkSession, base_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+    return reports.monthly_brand_ranking(*_rpi_window(spark, base_dir, start, end), start, end)
 
 
-def top_brands_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_brands_by_month(*_rpi_window(spark, base_dir), TOP_N, REPORT_START, REPORT_END)
+def top_brands_by_month(spark: SparkSession, base_dir: str, n: int = TOP_N, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+    return reports.top_brands_by_month(*_rpi_window(spark, base_dir, start, end), n, start, end)
 
 
 def top_brands_all_months(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,8 +177,8 @@ def brand_units_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.brand_units_by_company(*_rpi(spark, base_dir), exports.brand_docs(spark, base_dir))
 
 
-def scan_month_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.scan_month_buckets(tables.build_receipts(_docs(spark, base_dir)), REPORT_START, REPORT_END)
+def scan_month_buckets(spark: SparkSession, base_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+    return reports.scan_month_buckets(tables.build_receipts(_docs(spark, base_dir)), start, end)
 
 
 # Barcode coverage.
@@ -172,8 +207,16 @@ def barcode_coverage_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
 # Current receipt versions.
 
 
-def upsert_receipt_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return receipts.upsert_receipt_versions(_docs(spark, base_dir))
+def upsert_receipt_versions(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the exports under ``base_dir`` into the stored table ``current_receipts`` and return its rows.
+
+    Call it once for each folder of new exports, in any order; a repeated call changes nothing.
+    """
+    target = target or scratch_path(spark, "tables")
+    merged = receipts.current_receipt_rows(_docs(spark, base_dir))
+    if storage.table_exists(spark, target, "current_receipts"):
+        merged = receipts.merge_receipt_versions(storage.read_stored(spark, target, "current_receipts"), _docs(spark, base_dir))
+    return storage.replace_table(spark, merged, target, "current_receipts").drop("exported_at")
 
 
 def receipt_status_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,8 +289,9 @@ def orphan_receipt_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.orphan_receipt_users(_docs(spark, base_dir), exports.user_docs(spark, base_dir))
 
 
-def validate_receipt_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.validate_receipt_docs(_docs(spark, base_dir))
+def validate_receipt_docs(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Store documents that break a rule as ``quarantined_receipts``, with the rules, and count them."""
+    return quality.broken_rules(_store(spark, quality.quarantine_receipt_docs(_docs(spark, base_dir)), target, "quarantined_receipts"))
 
 
 def barcode_variants(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,7 +31,6 @@ def bipartite_components(
     left: str,
     right: str,
     nodes: DataFrame | None = None,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Component label (least left node) of every left node: columns ``left, component``.
 
@@ -43,7 +42,7 @@ def bipartite_components(
     e = edges.select(left, right).filter(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
     e = e.checkpoint()
     labels = e.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Each edge carries its left node's current label, so the change test needs no extra join.
         carried = e.join(labels, left, "inner")
         right_min = carried.groupBy(right).agg(F.min("component").alias("_r"))
@@ -63,8 +62,6 @@ def bipartite_components(
         labels = new.drop("_old")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     if nodes is not None:
         lone = (
             nodes.select(left)

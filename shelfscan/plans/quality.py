@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.decimals import is_bad_decimal_text
 from shelfscan.functions.items import ITEM_FIELDS
+from shelfscan.functions.text import trimmed
 from shelfscan.operators.nested import LINES, explode_lines, flatten
 from shelfscan.plans.tables import build_users
 
@@ -47,11 +48,10 @@ def quarantine_receipt_docs(docs: DataFrame) -> DataFrame:
     return flagged.filter(F.size("rules") > 0)
 
 
-def validate_receipt_docs(docs: DataFrame) -> DataFrame:
-    """Per receipt id and broken rule: how many documents of that id break it."""
-    q = quarantine_receipt_docs(docs.select("_id", "userId", "purchaseDate", "totalSpent", LINES))
+def broken_rules(quarantined: DataFrame) -> DataFrame:
+    """Per receipt id and broken rule: how many of the quarantined documents of that id break it."""
     return (
-        q.select(F.col("_id").alias("receiptId"), F.explode("rules").alias("rule"))
+        quarantined.select(F.col("_id").alias("receiptId"), F.explode("rules").alias("rule"))
         .groupBy("receiptId", "rule")
         .agg(F.count(F.lit(1)).alias("documents"))
     )
@@ -61,18 +61,20 @@ def duplicate_receipt_docs(docs: DataFrame) -> DataFrame:
     """Receipts exported more than once: copies, distinct document versions and distinct export batches.
 
     Versions compare every document field (lists element by element, NULL
-    equal to NULL) but not ``export_batch`` or ``exported_at``.  Identical
-    copies are collapsed by a partial aggregate before any count.
+    equal to NULL) but not ``export_batch`` or ``exported_at``.
     """
-    doc_cols = [c for c in docs.columns if c not in ("export_batch", "exported_at")]
-    per_copy = docs.groupBy(*doc_cols, "export_batch").agg(F.count(F.lit(1)).alias("_n"))
-    per_version = per_copy.groupBy(*doc_cols).agg(F.sum("_n").alias("_n"))
-    versions = per_version.groupBy("_id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
-    batches = per_copy.select("_id", "export_batch").distinct().groupBy("_id").agg(F.count(F.lit(1)).alias("batches"))
+    fields = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("export_batch", "exported_at")])
+    # Only a digest of each document is shuffled, not its lines.
+    copies = docs.select("_id", "export_batch", F.unhex(F.sha2(F.to_json(fields), 256)).alias("version"))
     return (
-        versions.filter(F.col("copies") >= 2)
-        .join(batches, "_id", "inner")
-        .select(F.col("_id").alias("receiptId"), F.col("copies").cast("bigint"), "versions", "batches")
+        copies.groupBy("_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("version").alias("versions"),
+            F.count_distinct("export_batch").alias("batches"),
+        )
+        .filter(F.col("copies") >= 2)
+        .withColumnRenamed("_id", "receiptId")
     )
 
 
@@ -134,7 +136,7 @@ def barcode_variants(items: DataFrame) -> DataFrame:
 def unknown_brand_codes(items: DataFrame, brand_docs: DataFrame) -> DataFrame:
     """Items brand codes matching no brand document exactly; near_match when they match trimmed and upper-cased."""
     exact = brand_docs.filter(F.col("brandCode").isNotNull()).select("brandCode").distinct()
-    loose = exact.select(F.upper(F.trim("brandCode")).alias("_norm")).distinct().withColumn("near_match", F.lit(True))
+    loose = exact.select(F.upper(trimmed(F.col("brandCode"))).alias("_norm")).distinct().withColumn("near_match", F.lit(True))
     unknown = (
         items.filter(F.col("brandCode").isNotNull())
         .groupBy("brandCode")
@@ -142,7 +144,7 @@ def unknown_brand_codes(items: DataFrame, brand_docs: DataFrame) -> DataFrame:
         .join(exact, "brandCode", "left_anti")
     )
     return (
-        unknown.withColumn("_norm", F.upper(F.trim("brandCode")))
+        unknown.withColumn("_norm", F.upper(trimmed(F.col("brandCode"))))
         .join(loose, "_norm", "left")
         .select("brandCode", "items", F.coalesce("near_match", F.lit(False)).alias("near_match"))
     )

@@ -84,10 +84,11 @@ def receipt_status_by_month(docs: DataFrame) -> DataFrame:
 
 def user_monthly_activity(docs: DataFrame) -> DataFrame:
     """Receipts and units per user and scan month over current versions; units 0 when no quantity."""
-    cur = current_documents(docs.select("_id", "modifyDate", "exported_at", "dateScanned", "userId", LINES))
+    units = line_units(F.col(LINES)).alias("u")
+    cur = current_documents(docs.select("_id", "modifyDate", "exported_at", "dateScanned", "userId", units))
     return (
         cur.filter(F.col("userId").isNotNull())
-        .select("userId", scan_month(F.col("dateScanned")).alias("scan_month"), line_units(F.col(LINES)).alias("u"))
+        .select("userId", scan_month(F.col("dateScanned")).alias("scan_month"), "u")
         .groupBy("userId", "scan_month")
         .agg(F.count(F.lit(1)).alias("receipts"), F.sum("u").cast("bigint").alias("units"))
     )
@@ -140,11 +141,12 @@ def receipt_settlement_times(docs: DataFrame) -> DataFrame:
 
 def receipt_line_summary(docs: DataFrame) -> DataFrame:
     """Per current receipt: lines, units, lines without barcode and distinct barcodes (exact text)."""
-    cur = current_documents(docs.select("_id", "modifyDate", "exported_at", "userId", LINES))
     lines = F.col(LINES)
     barcodes = F.transform(lines, lambda x: _line_value(x, "barcode"))
-    return cur.select(
-        F.col("_id").alias("receiptId"),
+    figures = docs.select(
+        "_id",
+        "modifyDate",
+        "exported_at",
         "userId",
         line_count(lines).cast("bigint").alias("lines"),
         line_units(lines).alias("units"),
@@ -153,20 +155,16 @@ def receipt_line_summary(docs: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("barcodes"),
     )
+    return current_documents(figures).drop("modifyDate", "exported_at").withColumnRenamed("_id", "receiptId")
 
 
 def item_count_mismatch(docs: DataFrame) -> DataFrame:
     """Current receipts with lines whose claimed item count differs from the units summed over the lines."""
-    cur = current_documents(docs.select("_id", "modifyDate", "exported_at", "purchasedItemCount", LINES))
-    lines = F.col(LINES)
-    considered = cur.filter((F.size(lines) > 0) & F.col("purchasedItemCount").isNotNull())
-    out = considered.select(
-        F.col("_id").alias("receiptId"),
-        "purchasedItemCount",
-        line_units(lines).alias("line_units"),
-        F.size(lines).cast("int").alias("lines"),
+    figures = [line_units(F.col(LINES)).alias("line_units"), line_count(F.col(LINES)).cast("int").alias("lines")]
+    cur = current_documents(docs.select("_id", "modifyDate", "exported_at", "purchasedItemCount", *figures))
+    return cur.filter((F.col("lines") > 0) & (F.col("purchasedItemCount") != F.col("line_units"))).select(
+        F.col("_id").alias("receiptId"), "purchasedItemCount", "line_units", "lines"
     )
-    return out.filter(F.col("purchasedItemCount") != F.col("line_units"))
 
 
 def brand_pairs_in_receipts(docs: DataFrame, min_receipts: int = 5) -> DataFrame:

@@ -22,7 +22,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.functions.dates import date_to_epoch_ms, month_label, month_starts, month_year_label, year_label, year_month_label
+from shelfscan.functions.dates import date_to_epoch_ms, month_index, month_label, month_year_label, year_label, year_month_label
 
 JOIN_KEYS = ["receiptId", "purchaseDate", "userId"]
 
@@ -34,13 +34,17 @@ def _check_n(n: int) -> int:
 
 
 def _window_bounds(start: str, end: str) -> tuple[_dt.date, _dt.date]:
-    months = month_starts(start, end)
-    if not months:
-        return _dt.date.fromisoformat(start), _dt.date.fromisoformat(start)
-    first = months[0]
-    last = months[-1]
-    after = _dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
-    return first, after
+    """The window's dates; both must start a month, since the reports are monthly."""
+    bounds = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
+    for day in bounds:
+        if day.day != 1:
+            raise ValueError(f"a window starts and ends with a month, not on {day}")
+    return bounds
+
+
+def _midnight(day: _dt.date) -> Column:
+    """The start of a day without a time zone, the same in every session."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def in_window(ts: Column, start: str, end: str) -> Column:
@@ -51,9 +55,7 @@ def in_window(ts: Column, start: str, end: str) -> Column:
     :func:`scanned_in_window`.
     """
     lo, hi = _window_bounds(start, end)
-    return (ts >= F.lit(_dt.datetime(lo.year, lo.month, lo.day)).cast("timestamp_ntz")) & (
-        ts < F.lit(_dt.datetime(hi.year, hi.month, hi.day)).cast("timestamp_ntz")
-    )
+    return (ts >= _midnight(lo)) & (ts < _midnight(hi))
 
 
 def scanned_in_window(docs: DataFrame, start: str, end: str) -> DataFrame:
@@ -213,24 +215,15 @@ def top_brands_by_purchase_month(
 def brand_units_month_over_month(brand_units: DataFrame) -> DataFrame:
     """Each (brandCode, scan_month) row beside the brand's units in the calendar month just before.
 
-    The previous month is found by an equi-join on the month index, not a
-    positional lag, so a gap month gives NULL rather than bridging to an
-    older month.  NULL brandCode is its own brand (null-safe join).
+    A brand's row before counts only if it is of the adjacent month, so a gap
+    month gives NULL rather than bridging to an older one.  NULL brandCode is
+    its own brand.
     """
-    cur = brand_units.select(
-        "brandCode",
-        "scan_month",
-        "units",
-        (F.year(F.to_date(F.concat("scan_month", F.lit("-01")))) * 12 + F.month(F.to_date(F.concat("scan_month", F.lit("-01"))))).alias("_m"),
-    )
-    prev = cur.select(F.col("brandCode").alias("_b"), (F.col("_m") + 1).alias("_pm"), F.col("units").alias("prev_units"))
-    joined = cur.join(prev, cur["brandCode"].eqNullSafe(prev["_b"]) & (cur["_m"] == prev["_pm"]), "left")
-    return joined.select(
-        "brandCode",
-        "scan_month",
-        "units",
-        "prev_units",
-        (F.col("units") - F.col("prev_units")).alias("change"),
+    month = month_index(F.to_date(F.concat("scan_month", F.lit("-01"))))
+    by_month = Window.partitionBy("brandCode").orderBy(month)
+    previous = F.when(F.lag(month).over(by_month) == month - 1, F.lag("units").over(by_month))
+    return brand_units.select(
+        "brandCode", "scan_month", "units", previous.alias("prev_units"), (F.col("units") - previous).alias("change")
     )
 
 

@@ -26,6 +26,8 @@ USER_DOCS = "user_docs"
 BRAND_DOCS = "brand_docs"
 RECEIPT_JSONL = "receipt_jsonl"
 
+READ_PARTITIONS = "shelfscan.read.partitions"
+
 # Epoch-millisecond date fields of a receipt document.
 RECEIPT_DATE_FIELDS = (
     "createDate",
@@ -41,23 +43,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over every core when its scan yields fewer partitions than cores.
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One Parquet export table under ``base_dir``.
 
-    An export written as one file with one row group is read by a single
-    task, and line parsing would then run on one core.  A large export
-    already scans as many partitions as it has row groups, and is returned
-    as it is, with no extra shuffle.
+    A table written as one row group is scanned, and its lines parsed, by one
+    task.  For such tables set ``shelfscan.read.partitions`` in the session to
+    deal the rows to that many tasks; unset, the scan is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One Parquet export table under ``base_dir``, spread over the cores if it scans as too few partitions."""
-    return spread(spark.read.parquet(table_path(base_dir, name)))
+    table = spark.read.parquet(table_path(base_dir, name))
+    partitions = spark.conf.get(READ_PARTITIONS, None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def union_exports(*frames: DataFrame) -> DataFrame:

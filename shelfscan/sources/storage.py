@@ -1,11 +1,11 @@
-"""Storing the normalised tables in a folder, one Parquet table per name.
-
-A table is visible only once complete: it is written under a private
-staging folder (``_staging/<name>-<unique>``) and then published by one
-rename to ``<target>/<name>``.  A run stopped part way leaves at most an
-unpublished staging folder, which no reader sees and a rerun ignores, so
-rerunning finishes the missing tables without touching finished ones.
-An existing table is never refreshed or overwritten.
+"""Storing the normalised tables in a folder, each table as numbered versions.
+
+A write goes straight to a new version folder ``<target>/<name>/<number>-<unique>``.
+Spark puts its completion marker there last, and readers take the newest
+version that has one.  So a table is always complete, old or new, also where
+the write stopped part way or two runs raced, and nothing depends on renaming
+folders, which object stores can't do in one step.  Older versions stay until
+the owner of the storage removes them; running queries may still read them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from shelfscan.plans import tables as tb
 
-STAGING = "_staging"
+# The file that Spark writes last.
+COMPLETE = "_SUCCESS"
 REPORT_TABLES = ("items", "receipts", "purchases")
 
 MATERIALIZE_SCHEMA = T.StructType(
@@ -43,42 +44,63 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def table_location(target: str, name: str) -> str:
-    return f"{target.rstrip('/')}/{name}"
+def new_version(spark: SparkSession, target: str, name: str) -> str:
+    """Path of a version of table ``name`` that is newer than all there are."""
+    fs, folder = _fs(spark, f"{target.rstrip('/')}/{name}")
+    numbers = [int(st.getPath().getName().split("-")[0]) for st in fs.listStatus(folder)] if fs.exists(folder) else []
+    return f"{target.rstrip('/')}/{name}/{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex}"
+
+
+def table_location(spark: SparkSession, target: str, name: str) -> str | None:
+    """Path of the newest complete version of a table, None if there is none."""
+    fs, folder = _fs(spark, f"{target.rstrip('/')}/{name}")
+    if not fs.exists(folder):
+        return None
+    versions = sorted((st.getPath().toString() for st in fs.listStatus(folder)), reverse=True)
+    return next((v for v in versions if fs.exists(_fs(spark, f"{v}/{COMPLETE}")[1])), None)
 
 
 def table_exists(spark: SparkSession, target: str, name: str) -> bool:
-    """True when a published table of that name exists under ``target``."""
-    fs, p = _fs(spark, table_location(target, name))
-    return bool(fs.exists(p))
+    """True when a complete table of that name exists under ``target``."""
+    return table_location(spark, target, name) is not None
 
 
 def read_stored(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """A published table."""
-    return spark.read.parquet(table_location(target, name))
+    """A stored table, as its newest complete version."""
+    location = table_location(spark, target, name)
+    if location is None:
+        raise ValueError(f"no table {name} under {target}")
+    return spark.read.parquet(location)
 
 
-def write_table(spark: SparkSession, df: DataFrame, target: str, name: str) -> bool:
-    """Write ``df`` as table ``name`` under ``target`` unless it already exists; True when this call stored it.
+def replace_table(spark: SparkSession, df: DataFrame, target: str, name: str) -> DataFrame:
+    """Store ``df`` as table ``name``, in place of what was there, and return the stored table.
 
-    The data lands in a fresh staging folder first and is published by a
-    single rename, so the table is either absent or complete.
+    ``df`` may itself read the table that it replaces.
     """
+    df.write.mode("errorifexists").parquet(new_version(spark, target, name))
+    return read_stored(spark, target, name)
+
+
+def write_table(spark: SparkSession, df: DataFrame, target: str, name: str) -> bool:
+    """Store ``df`` as table ``name`` under ``target`` unless it already exists; True when this call stored it."""
     if table_exists(spark, target, name):
         return False
-    staging = f"{target.rstrip('/')}/{STAGING}/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, table_location(target, name))
-    if fs.exists(dst):
-        # Another run published it first; ours stays unpublished in staging.
-        return False
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {name} under {target}")
+    replace_table(spark, df, target, name)
     return True
 
 
+def refresh_tables(spark: SparkSession, base_dir: str, target: str, names: Iterable[str] = tb.TABLE_NAMES) -> DataFrame:
+    """Build the named tables anew from the exports under ``base_dir`` and store them in place of the old ones.
+
+    Case in names doesn't matter; an unknown name raises ``ValueError`` before
+    anything is stored.  Returns ``table_name, row_count`` of the stored tables.
+    """
+    built = {n.strip().lower(): tb.build_table_by_name(spark, n, base_dir) for n in names}
+    rows = [(n, replace_table(spark, df, target, n).count()) for n, df in built.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
 def materialize_tables(
     spark: SparkSession,
     docs: DataFrame,
@@ -104,9 +126,9 @@ def materialize_tables(
 
 
 def register_views(spark: SparkSession, target: str, names: Iterable[str] | None = None) -> list[str]:
-    """Register the published tables under ``target`` as temporary views of the same names, for SQL.
+    """Register the stored tables under ``target`` as temporary views of the same names, for SQL.
 
-    Returns the names registered.  With ``names`` unset, every published
+    Returns the names registered.  With ``names`` unset, every complete
     table found under ``target`` is registered.
     """
     if names is None:
@@ -114,7 +136,7 @@ def register_views(spark: SparkSession, target: str, names: Iterable[str] | None
         names = [
             st.getPath().getName()
             for st in fs.listStatus(root)
-            if st.isDirectory() and not st.getPath().getName().startswith("_")
+            if st.isDirectory() and table_exists(spark, target, st.getPath().getName())
         ]
     done = []
     for name in names:
@@ -124,21 +146,27 @@ def register_views(spark: SparkSession, target: str, names: Iterable[str] | None
 
 
 def query_tables(spark: SparkSession, target: str, sql: str, **params) -> DataFrame:
-    """Run SQL over the published tables under ``target``, with named parameters (``:name``) bound safely."""
+    """Run SQL over the stored tables under ``target``, with named parameters (``:name``) bound safely."""
     register_views(spark, target)
     return spark.sql(sql, args=params or None)
 
 
 def register_in_catalog(spark: SparkSession, target: str, database: str, names: Iterable[str] = REPORT_TABLES) -> list[str]:
-    """Make the published tables under ``target`` catalog tables ``database.<name>`` (external, Parquet).
+    """Make the stored tables under ``target`` catalog tables ``database.<name>`` (external, Parquet).
 
-    Only complete tables are registered, and an existing catalog entry is
-    left as it is, so the catalog never points at a half-written folder.
+    Only complete tables are registered.  An entry that exists is pointed at
+    the newest version; the names returned are those newly registered.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     done = []
     for name in names:
-        if table_exists(spark, target, name) and not spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.createTable(f"{database}.{name}", path=table_location(target, name), source="parquet")
+        location = table_location(spark, target, name)
+        if location is None:
+            continue
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{location}'")
+            spark.catalog.refreshTable(f"{database}.{name}")
+        else:
+            spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
             done.append(name)
     return done

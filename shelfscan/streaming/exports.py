@@ -36,11 +36,19 @@ from shelfscan.sources.exports import RECEIPT_DOCS_SCHEMA
 from shelfscan.streaming.batchlog import BatchLog
 
 
+# By default, the file source skips files a week older than the newest one seen.
+ANY_AGE = "36500d"
+
+
 def export_stream(spark: SparkSession, inbox: str, files_per_trigger: int = 1) -> DataFrame:
-    """Receipt documents arriving as Parquet files in ``inbox``, oldest file first."""
+    """Receipt documents arriving as Parquet files in ``inbox``, oldest file first.
+
+    Files are read whatever their age, so late or copied exports with old times count too.
+    """
     return (
         spark.readStream.schema(RECEIPT_DOCS_SCHEMA)
         .option("maxFilesPerTrigger", int(files_per_trigger))
+        .option("maxFileAge", ANY_AGE)
         .parquet(inbox)
     )
 

@@ -1,4 +1,4 @@
-"""Stored tables: written once, never refreshed, never visible half-written."""
+"""Stored tables: complete or absent, kept or replaced as asked."""
 
 from __future__ import annotations
 
@@ -21,12 +21,12 @@ def test_materialize_writes_once_and_keeps_existing(spark, data_root, tmp_path):
     assert {n: r.row_count for n, r in second.items()} == {n: r.row_count for n, r in first.items()}
 
 
-def test_unpublished_staging_is_ignored(spark, data_root, tmp_path):
+def test_version_without_completion_marker_is_ignored(spark, data_root, tmp_path):
     docs = exports.receipt_docs(spark, f"{data_root}/sf0.001")
     target = str(tmp_path / "tables")
     storage.write_table(spark, tables.build_items(docs), target, "items")
     # Leftover of a write that stopped part way.
-    tables.build_receipts(docs).limit(3).write.parquet(f"{target}/{storage.STAGING}/receipts-{uuid.uuid4().hex}")
+    tables.build_receipts(docs).limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(storage.new_version(spark, target, "receipts"))
     assert not storage.table_exists(spark, target, "receipts")
     out = {r.table_name: r for r in storage.materialize_tables(spark, docs, target).collect()}
     assert out["items"].written is False
