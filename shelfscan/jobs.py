@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.functions.decimals import DECIMAL_TEXT_PATTERN
-from shelfscan.plans import approx, clusters, models, quality, receipts, reports, tables, users
+from shelfscan.plans import approx, audits, clusters, history, models, quality, receipts, reports, tables, users
 from shelfscan.session import scratch_path
-from shelfscan.sources import exports, storage
+from shelfscan.sources import erasure, exports, storage
 
 # Scan-month window of the headline brand report.
 REPORT_START = "2021-01-01"
@@ -142,6 +142,17 @@ def query_stored_tables(spark: SparkSession, base_dir: str, sql: str = SPEND_BY_
     return storage.query_tables(spark, target, sql)
 
 
+def erase_users(spark: SparkSession, base_dir: str, user_ids: list[str] | None = None, target: str | None = None) -> DataFrame:
+    """Erase users, by default all inactive ones, from the stored tables; those not stored yet are built first."""
+    target = target or scratch_path(spark, "tables")
+    storage.refresh_tables(spark, base_dir, target, [n for n in erasure.ERASED_BY if not storage.table_exists(spark, target, n)])
+    if user_ids is None:
+        ids = exports.user_docs(spark, base_dir).filter("active = false").selectExpr("_id AS userId")
+    else:
+        ids = spark.createDataFrame([(u,) for u in user_ids], "userId string")
+    return erasure.erase_users(spark, target, ids, _docs(spark, base_dir))
+
+
 # Brand reports.
 
 
@@ -181,6 +192,13 @@ def scan_month_buckets(spark: SparkSession, base_dir: str, start: str = REPORT_S
     return reports.scan_month_buckets(tables.build_receipts(_docs(spark, base_dir)), start, end)
 
 
+def parsed_export_reports(spark: SparkSession, base_dir: str, n: int = TOP_N, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+    """The brand and barcode reports over receipts parsed from raw export lines, told apart by ``report``."""
+    docs = parse_receipt_exports(spark, base_dir)
+    r, p, i = tables.build_receipts(docs), tables.build_purchases(docs), tables.build_items(docs)
+    return reports.labelled_reports(*reports.run_receipt_reports(r, p, i, n, start, end))
+
+
 # Barcode coverage.
 
 
@@ -219,6 +237,30 @@ def upsert_receipt_versions(spark: SparkSession, base_dir: str, target: str | No
     return storage.replace_table(spark, merged, target, "current_receipts").drop("exported_at")
 
 
+def receipt_version_history(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the exports under ``base_dir`` into the stored table ``receipt_versions`` and return it.
+
+    Call it once for each folder of new exports, in any order; a repeated call changes nothing.
+    """
+    target, docs = target or scratch_path(spark, "tables"), _docs(spark, base_dir)
+    if storage.table_exists(spark, target, "receipt_versions"):
+        versions = history.merge_version_history(storage.read_stored(spark, target, "receipt_versions"), docs)
+    else:
+        versions = history.with_validity(history.receipt_versions(docs))
+    return storage.replace_table(spark, versions, target, "receipt_versions")
+
+
+def combine_receipt_feeds(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Store the documents of both receipt feeds, lines included, as ``receipt_history``; returns it without the lines."""
+    raw = exports.receipt_jsonl(spark, base_dir).select("export_batch", "line")
+    parsed, _ = exports.parse_receipt_export_lines(raw, extra_fields=("receiptSource",))
+    return _store(spark, history.combined_feeds(_docs(spark, base_dir), parsed), target, "receipt_history").drop(tables.LINES)
+
+
+def new_user_brand_spend(spark: SparkSession, base_dir: str, start: str = "2020-09-01", end: str = "2021-03-01") -> DataFrame:
+    return receipts.new_user_brand_spend(_docs(spark, base_dir), dedupe_user_docs(spark, base_dir), start, end)
+
+
 def receipt_status_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return receipts.receipt_status_by_month(_docs(spark, base_dir))
 
@@ -294,6 +336,18 @@ def validate_receipt_docs(spark: SparkSession, base_dir: str, target: str | None
     return quality.broken_rules(_store(spark, quality.quarantine_receipt_docs(_docs(spark, base_dir)), target, "quarantined_receipts"))
 
 
+def field_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.field_completeness(_docs(spark, base_dir))
+
+
+def recover_missing_barcodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.recover_missing_barcodes(_docs(spark, base_dir), tables.build_items(_docs(spark, base_dir)))
+
+
+def resubmitted_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.resubmitted_receipts(_docs(spark, base_dir))
+
+
 def barcode_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.barcode_variants(tables.build_items(_docs(spark, base_dir)))
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.decimals import decimal_or_null, is_bad_decimal_text
+from shelfscan.operators.joins import spread_left_join
 from shelfscan.operators.nested import LINES, explode_lines
 from shelfscan.operators.versions import current_documents
 from shelfscan.plans.receipts import line_count, line_units
@@ -125,7 +126,7 @@ def predict_missing_brand(docs: DataFrame, brand_docs: DataFrame) -> DataFrame:
     informative = F.col("barcode").isNotNull() | (
         F.col("description").isNotNull() & (F.lower(F.trim("description")) != "item not found")
     )
-    todo = lines.filter(F.col("brandCode").isNull() & informative).join(single, "barcode", "left")
+    todo = spread_left_join(lines.filter(F.col("brandCode").isNull() & informative), single, "barcode")
     scored = apply_brand_model(model, todo)
     return scored.select(
         "receiptId",
@@ -157,14 +158,20 @@ REJECTION_FEATURES = (
 
 def receipt_features(docs: DataFrame) -> DataFrame:
     """Current receipts with the numeric features of the rejection model (no settlement fields)."""
-    cur = current_documents(docs)
-    lines = F.col(LINES)
-    safe = F.coalesce(lines, F.array().cast("array<string>"))
-    n = line_count(lines).cast("double")
-    no_bc = F.size(F.filter(safe, lambda x: F.get_json_object(x, "$.barcode").isNull())).cast("double")
-    bad_prices = F.size(F.filter(safe, lambda x: is_bad_decimal_text(F.get_json_object(x, "$.finalPrice"))))
+    prices = F.coalesce(F.transform(LINES, lambda x: F.get_json_object(x, "$.finalPrice")), F.array().cast("array<string>"))
+    barcodes = F.coalesce(F.transform(LINES, lambda x: F.get_json_object(x, "$.barcode")), F.array().cast("array<string>"))
+    # Only figures of the lines take part in choosing the current version.
+    cur = current_documents(
+        docs.select(
+            *[c for c in docs.columns if c != LINES],
+            line_count(F.col(LINES)).alias("_lines"),
+            line_units(F.col(LINES)).alias("_units"),
+            F.size(F.filter(barcodes, lambda b: b.isNull())).alias("_no_barcode"),
+            F.size(F.filter(prices, is_bad_decimal_text)).alias("_bad_prices"),
+        )
+    )
+    n, units, no_bc, bad_prices = (F.col(c).cast("double") for c in ("_lines", "_units", "_no_barcode", "_bad_prices"))
     spent = decimal_or_null(F.col("totalSpent")).cast("double")
-    units = line_units(lines).cast("double")
     count = F.col("purchasedItemCount").cast("double")
     return cur.select(
         F.col("_id").alias("receiptId"),
@@ -177,7 +184,7 @@ def receipt_features(docs: DataFrame) -> DataFrame:
         units.alias("units"),
         F.abs(F.coalesce(count, F.lit(0.0)) - units).alias("count_gap"),
         F.when(n > 0, no_bc / n).otherwise(F.lit(0.0)).alias("no_barcode_share"),
-        bad_prices.cast("double").alias("bad_prices"),
+        bad_prices.alias("bad_prices"),
         F.coalesce(decimal_or_null(F.col("pointsEarned")).cast("double"), F.lit(0.0)).alias("points"),
         F.coalesce(F.col("bonusPointsEarned").cast("double"), F.lit(0.0)).alias("bonus"),
         F.col("userId").isNull().cast("double").alias("no_user"),

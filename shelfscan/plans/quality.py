@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfscan.functions.decimals import is_bad_decimal_text
 from shelfscan.functions.items import ITEM_FIELDS
 from shelfscan.functions.text import trimmed
+from shelfscan.operators.joins import spread_left_join
 from shelfscan.operators.nested import LINES, explode_lines, flatten
 from shelfscan.plans.tables import build_users
 
@@ -175,9 +176,9 @@ def brand_code_backfill(items: DataFrame) -> DataFrame:
         .groupBy("barcode")
         .agg(F.count_distinct("brandCode").alias("_k"), F.max("brandCode").alias("_code"))
         .filter(F.col("_k") == 1)
-        .select(F.col("barcode").alias("_bc"), "_code")
+        .select("barcode", "_code")
     )
-    j = items.join(single, items["barcode"] == single["_bc"], "left")
+    j = spread_left_join(items, single, "barcode")
     filled = F.coalesce(F.col("brandCode"), F.col("_code"))
     return j.select(
         *items.columns,
@@ -189,13 +190,13 @@ def brand_code_backfill(items: DataFrame) -> DataFrame:
 def items_with_brands(items: DataFrame, brand_docs: DataFrame) -> DataFrame:
     """Items rows paired with every distinct brand document of exactly their brand code (left join)."""
     brands = brand_docs.distinct().select(
-        F.col("brandCode").alias("_code"),
+        "brandCode",
         F.col("_id").alias("brandId"),
         F.col("name").alias("brand_name"),
         "category",
         "topBrand",
     )
-    j = items.join(brands, items["brandCode"] == brands["_code"], "left")
+    j = spread_left_join(items, brands, "brandCode")
     return j.select(*items.columns, "brandId", "brand_name", "category", "topBrand")
 
 

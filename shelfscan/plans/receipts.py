@@ -9,10 +9,12 @@ shuffle beyond the version choice.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.dates import epoch_ms_to_ts, year_month_label
+from shelfscan.functions.dates import date_to_epoch_ms, epoch_ms_to_ts, year_month_label
 from shelfscan.functions.decimals import is_bad_decimal_text, sum_money
 from shelfscan.functions.items import whole_number
 from shelfscan.operators.nested import LINES
@@ -167,6 +169,36 @@ def item_count_mismatch(docs: DataFrame) -> DataFrame:
     )
 
 
+def current_brands(docs: DataFrame) -> DataFrame:
+    """``receiptId, userId, brand``: the distinct non-empty brand codes on each current receipt's lines."""
+    codes = F.array_distinct(F.filter(F.transform(LINES, lambda x: _line_value(x, "brandCode")), lambda b: b != ""))
+    cur = current_documents(docs.select("_id", "modifyDate", "exported_at", "userId", codes.alias("brands")))
+    return cur.select(F.col("_id").alias("receiptId"), "userId", F.explode("brands").alias("brand"))
+
+
+def new_user_brand_spend(docs: DataFrame, users: DataFrame, start: str = "2020-09-01", end: str = "2021-03-01") -> DataFrame:
+    """Spend, receipts and users per brand code on the lines of users who signed up from ``start`` to before ``end``.
+
+    ``users`` has one row per ``userId``, with ``dateCreated``.  Current
+    receipts scanned before ``end`` count, with every line; NULL is a brand
+    code of its own.
+    """
+    first, last = (F.lit(f"{_dt.date.fromisoformat(d)} 00:00:00").cast("timestamp_ntz") for d in (start, end))
+    new = users.filter((F.col("dateCreated") >= first) & (F.col("dateCreated") < last)).select("userId")
+    lines = F.transform(LINES, lambda x: F.from_json(x, "brandCode string, finalPrice string"))
+    cur = current_documents(docs.select("_id", "modifyDate", "exported_at", "userId", "dateScanned", lines.alias("lines")))
+    bought = cur.filter(F.col("dateScanned") < date_to_epoch_ms(end)).join(new, "userId", "left_semi")
+    return (
+        bought.select("_id", "userId", F.inline("lines"))
+        .groupBy("brandCode")
+        .agg(
+            sum_money(F.col("finalPrice")).alias("spend"),
+            F.count_distinct("_id").alias("receipts"),
+            F.count_distinct("userId").alias("users"),
+        )
+    )
+
+
 def brand_pairs_in_receipts(docs: DataFrame, min_receipts: int = 5) -> DataFrame:
     """Pairs of brand codes bought together on at least ``min_receipts`` current receipts.
 
@@ -178,16 +210,7 @@ def brand_pairs_in_receipts(docs: DataFrame, min_receipts: int = 5) -> DataFrame
     """
     if isinstance(min_receipts, bool) or not isinstance(min_receipts, int):
         raise TypeError("min_receipts must be an integer")
-    cur = current_documents(docs.select("_id", "modifyDate", "exported_at", "userId", LINES))
-    rb = (
-        cur.select(
-            F.col("_id").alias("receiptId"),
-            "userId",
-            F.explode(F.transform(F.col(LINES), lambda x: _line_value(x, "brandCode"))).alias("brand"),
-        )
-        .filter(F.col("brand").isNotNull() & (F.col("brand") != ""))
-        .distinct()
-    )
+    rb = current_brands(docs)
     frequent = rb.groupBy("brand").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_receipts).select("brand")
     kept = rb.join(frequent, "brand", "left_semi")
     a = kept.select("receiptId", "userId", F.col("brand").alias("brand_a"))

@@ -313,3 +313,12 @@ def run_receipt_reports(
 ) -> tuple[DataFrame, DataFrame]:
     """The two headline reports over stored tables: top-n brands per scan month, and barcode coverage."""
     return top_brands_by_month(receipts, purchases, items, n, start, end), barcode_coverage(purchases)
+
+
+def labelled_reports(top: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Both headline reports as rows of one table; columns that a report lacks are NULL."""
+    dated = coverage.withColumn("month", F.concat_ws("-", "month", "year")).drop("year")
+    rows = top.withColumn("report", F.lit("top_brands")).unionByName(
+        dated.withColumn("report", F.lit("barcode_coverage")), allowMissingColumns=True
+    )
+    return rows.select("report", "month", "brandCode", "monthly_purchase_cnt", "cnt_barcode", "cnt_no_barcode")

@@ -129,17 +129,20 @@ def _date_ms(raw: Column, field: str) -> Column:
     return whole_number(raw.getField(field).getField("$date"))
 
 
-def parse_receipt_export_lines(lines: DataFrame, text_col: str = "line") -> tuple[DataFrame, DataFrame]:
+def parse_receipt_export_lines(
+    lines: DataFrame, text_col: str = "line", extra_fields: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Parse raw export lines into receipt documents in the flattened shape.
 
     Returns ``(docs, rejects)``.  Blank lines are skipped.  A line that is not
     a complete JSON document, or has no receipt id, goes to ``rejects`` with a
     ``reason`` instead of failing the load.  A ``userid`` key stands in for a
-    missing ``userId``; unknown extra fields are ignored.  Other columns of
-    ``lines`` (such as ``export_batch``) are carried along.
+    missing ``userId``; unknown extra fields are ignored, except those named in
+    ``extra_fields``, which are read as text.  Other columns of ``lines`` (such
+    as ``export_batch``) are carried along.
     """
     keep = [c for c in lines.columns if c != text_col]
-    body = lines.filter(F.trim(F.col(text_col)) != "")
+    body = lines.filter(F.col(text_col).rlike(r"(?U)\S"))
     parsed = body.select(
         *keep,
         F.col(text_col),
@@ -165,6 +168,7 @@ def parse_receipt_export_lines(lines: DataFrame, text_col: str = "line") -> tupl
         d.getField("rewardsReceiptStatus").alias("rewardsReceiptStatus"),
         d.getField("totalSpent").alias("totalSpent"),
         F.coalesce(d.getField("userId"), F.get_json_object(F.col(text_col), "$.userid")).alias("userId"),
+        *[F.get_json_object(F.col(text_col), f"$.{f}").alias(f) for f in extra_fields],
         *keep,
     )
     rejects = parsed.filter(bad).select(

@@ -44,6 +44,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly under ``path``; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
+
 def new_version(spark: SparkSession, target: str, name: str) -> str:
     """Path of a version of table ``name`` that is newer than all there are."""
     fs, folder = _fs(spark, f"{target.rstrip('/')}/{name}")
