@@ -13,6 +13,8 @@ common phrases never form pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,19 +66,28 @@ def reply_links(parts: DataFrame) -> DataFrame:
 
 
 def roots(links: DataFrame) -> DataFrame:
-    """``id, root, depth`` for every linked message; each round doubles the distance followed."""
-    reach = stored(links.select("id", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")), "reply-links")
-    while True:
-        onward = reach.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        reach = stored(
-            reach.join(onward, "root", "left").select(
-                "id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")
-            ),
-            "reply-roots",
+    """``id, root, depth`` for every linked message.
+
+    Each round doubles the distance followed, and only messages that haven't
+    reached the start of their conversation take part in the next.
+    """
+    first = links.select("id", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done"))
+    step = stored(first, "reply-links")
+    arrived: list[DataFrame] = []
+    while step.filter("NOT done").take(1):
+        active = step.filter("NOT done").drop("done")
+        onward = reduce(DataFrame.unionAll, [*arrived, step]).select(
+            F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("done").alias("there")
+        )
+        followed = active.join(onward, "root", "left").select(
+            "id",
+            F.coalesce("next", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("there", F.lit(True)).alias("done"),
         )
-        if not reach.filter("moved").take(1):
-            return reach.drop("moved")
-        reach = reach.drop("moved")
+        arrived.append(step.filter("done"))
+        step = stored(followed, "reply-roots")
+    return reduce(DataFrame.unionAll, [*arrived, step]).drop("done")
 
 
 def conversations_from_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", sent_col: str = "sent") -> DataFrame:

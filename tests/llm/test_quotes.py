@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfscan.llm.quotes import conversations_from_quotes
+from shelfscan.llm.quotes import conversations_from_quotes, roots
 from tests.llm.conftest import ODD_ROWS
 
 SCHEMA = "message_id long, sent long, text string"
@@ -34,3 +34,16 @@ def test_odd_rows(odd, empty):
     assert sorted(r.message_id for r in found) == sorted({i for i, _ in ODD_ROWS if i is not None})
     assert all(r.conversation_id == r.message_id and r.depth == 0 for r in found)
     assert built(empty).count() == 0
+
+
+def test_long_and_short_threads_lead_to_their_first_message(spark):
+    # Made-up links: a thread of 37 messages, two branches off it, and a pair.
+    parents = {n: n - 1 for n in range(2, 38)} | {50: 5, 51: 50, 61: 60}
+    found = {r.id: (r.root, r.depth) for r in roots(spark.createDataFrame(list(parents.items()), "id long, parent long")).collect()}
+    expected = {}
+    for message in parents:
+        at, depth = message, 0
+        while at in parents:
+            at, depth = parents[at], depth + 1
+        expected[message] = (at, depth)
+    assert found == expected
