@@ -125,6 +125,10 @@ RAW_RECEIPT_SCHEMA = T.StructType(
 )
 
 
+# A total written as a bare number, whose digits the JSON reader would rewrite (5.60 as 5.6).
+_BARE_TOTAL = r'"totalSpent"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
 def _date_ms(raw: Column, field: str) -> Column:
     return whole_number(raw.getField(field).getField("$date"))
 
@@ -166,7 +170,7 @@ def parse_receipt_export_lines(
         whole_number(d.getField("purchasedItemCount")).alias("purchasedItemCount"),
         d.getField("rewardsReceiptItemList").alias("rewardsReceiptItemList"),
         d.getField("rewardsReceiptStatus").alias("rewardsReceiptStatus"),
-        d.getField("totalSpent").alias("totalSpent"),
+        F.coalesce(F.nullif(F.regexp_extract(F.col(text_col), _BARE_TOTAL, 1), F.lit("")), d.getField("totalSpent")).alias("totalSpent"),
         F.coalesce(d.getField("userId"), F.get_json_object(F.col(text_col), "$.userid")).alias("userId"),
         *[F.get_json_object(F.col(text_col), f"$.{f}").alias(f) for f in extra_fields],
         *keep,

@@ -55,6 +55,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
 
 
+def files_in(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Path and name of each file directly under ``path``, but for hidden ones; empty files are among them."""
+    fs, p = _fs(spark, path)
+    found = [st.getPath() for st in fs.listStatus(p) if st.isFile()]
+    return sorted((f.toString(), f.getName()) for f in found if not f.getName().startswith(("_", ".")))
+
+
 def new_version(spark: SparkSession, target: str, name: str) -> str:
     """Path of a version of table ``name`` that is newer than all there are."""
     fs, folder = _fs(spark, f"{target.rstrip('/')}/{name}")
