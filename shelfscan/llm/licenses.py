@@ -1,8 +1,8 @@
 """Licence detection through a positional index of rare words.
 
 Each known notice is indexed by the few of its words that are rarest in the
-corpus, with their places in the notice.  Of the indexed words that a document
-holds, its rarest are looked up; where several stand at the distances
+corpus, with their places in the notice.  Every indexed word of a document is
+looked up; where several stand at the distances
 that a notice gives them, that notice is a candidate, and it is accepted if its
 mandatory key phrase stands in its place.  Plain licence names count wherever
 they stand.  The index has a fixed size, so it is broadcast and no document text is shuffled.
@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.llm.decontamination import words_of
@@ -46,8 +46,8 @@ NOTICES = (
 )
 # Licence names that count by themselves.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Words indexed for each notice, words looked up for each document, and the share of a notice's words that must be in place.
-INDEXED, LOOKED_UP, IN_PLACE = 5, 12, 0.6
+# Words indexed for each notice, and the share of them that must be in place.
+INDEXED, IN_PLACE = 5, 0.6
 # Confidence in a bare licence name.
 NAME_SCORE = 0.5
 
@@ -62,18 +62,13 @@ def place_of(phrase: list[str], words: list[str]) -> int:
 
 
 def index_rows(document_counts: dict[str, int]) -> list[tuple]:
-    """The index: ``word, rarity, notice, label, offset, key_offset, key, indexed`` for names and notices.
-
-    A word's ``rarity`` is its rank among all notice words by how few documents have it, 0 for the rarest.
-    """
-    vocabulary = sorted({w for n in NOTICES for w in notice_words(n.text)}, key=lambda w: (document_counts.get(w, 0), w))
-    rarity = {w: i for i, w in enumerate(vocabulary)}
-    rows = [(name.split()[0], 0, -1, label, 0, 0, name, 1) for name, label in NAMES.items()]
+    """The index: ``word, notice, label, offset, key_offset, key, indexed`` for names and notices."""
+    rows = [(name.split()[0], -1, label, 0, 0, name, 1) for name, label in NAMES.items()]
     for number, notice in enumerate(NOTICES):
         words = notice_words(notice.text)
         key_at = place_of(notice.key.split(), words)
-        rare = sorted(set(words), key=rarity.__getitem__)[:INDEXED]
-        rows += [(w, rarity[w], number, notice.label, i, key_at, notice.key, len(rare)) for w in rare for i in [words.index(w)]]
+        rare = sorted(set(words), key=lambda w: (document_counts.get(w, 0), w))[:INDEXED]
+        rows += [(w, number, notice.label, i, key_at, notice.key, len(rare)) for w in rare for i in [words.index(w)]]
     return rows
 
 
@@ -98,7 +93,7 @@ def licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     words = rows.select("key", "id", small_words(F.col("text")).alias("words"))
     held = stored(words.select("key", "id", F.size("words").alias("n_words"), F.array_intersect("words", vocabulary).alias("held")), "licence-words")
     counts = held.select(F.explode("held").alias("word")).groupBy("word").count().collect()  # one row for each notice word at most
-    schema = "word string, rarity int, notice int, label string, offset int, key_offset int, key_phrase string, indexed int"
+    schema = "word string, notice int, label string, offset int, key_offset int, key_phrase string, indexed int"
     index = spark.createDataFrame(index_rows({r["word"]: r["count"] for r in counts}), schema)
 
     start = F.col("at") - F.col("offset")
@@ -108,7 +103,7 @@ def licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     places = stored(
         words.select("key", "words", F.posexplode("words").alias("at", "word"))
         .join(F.broadcast(index), "word")
-        .select("key", "word", "rarity", "notice", "label", "indexed", start.alias("start"), F.coalesce(in_place, F.lit(False)).alias("verified")),
+        .select("key", "word", "notice", "label", "indexed", start.alias("start"), F.coalesce(in_place, F.lit(False)).alias("verified")),
         "licence-places",
     ).distinct()
     name_places = places.filter("notice < 0 AND verified").groupBy("key").agg(
@@ -117,11 +112,8 @@ def licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.max("start").alias("last_word"),
         F.sort_array(F.collect_set("label")).alias("names"),
     )
-    rank = F.dense_rank().over(Window.partitionBy("key").orderBy("rarity"))
     notices = (
         places.filter("notice >= 0")
-        .withColumn("rank", rank)
-        .filter(F.col("rank") <= LOOKED_UP)
         .groupBy("key", "notice", "label", "start", "indexed")
         .agg(F.count(F.lit(1)).alias("n"), F.max("verified").alias("verified"))
         .withColumn("share", F.col("n") / F.col("indexed"))

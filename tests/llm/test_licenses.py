@@ -33,6 +33,12 @@ def test_notices_are_found_in_context(spark):
     assert found[100].notices == [] and found[100].score == 0
 
 
+def test_all_notices_of_one_text_are_found(spark):
+    text = "\n\n".join(f"{notice.text}." for notice in NOTICES)
+    (found,) = licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert found.notices == sorted({notice.label for notice in NOTICES})
+
+
 def test_odd_rows(odd, empty):
     found = licenses(odd).collect()
     assert len(found) == len(ODD_ROWS)
