@@ -8,7 +8,8 @@ these links to their end gives each conversation its first message and every
 message its depth; the quotes are then left out of the text.
 
 A paragraph that many messages wrote is one row when quotes are looked up, so
-common phrases never form pairs.
+common phrases never form pairs.  Its writers are told apart by what else is
+quoted with it, at any level.
 """
 
 from __future__ import annotations
@@ -48,21 +49,44 @@ def paragraphs(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_passages(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """``rows`` once for each of ``passages`` (``id, level, beside``) of their message, which joins their ``hash``."""
+    joint = F.md5(F.concat_ws(" ", "hash", "level", "beside"))
+    return rows.join(passages, "id").withColumn("hash", joint).drop("beside")
+
+
 def reply_links(parts: DataFrame) -> DataFrame:
     """``id, parent``: the earlier message whose own words a message quotes at the first level.
 
     Of several quoted paragraphs, the one that fewest messages wrote decides, then the longest.
+    While several messages wrote it, the quoted paragraph that leaves the fewest of them is added:
+    they must have it one level higher.  If no paragraph leaves fewer, the earliest of them counts.
     """
     place = F.struct("sent", "id")
-    written = parts.filter("level = 0").groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("writers"))
+    summary = F.min(place).alias("first"), F.count(F.lit(1)).alias("writers")
+    written = parts.filter("level = 0").groupBy("hash").agg(*summary)
     choice = F.struct("writers", -F.char_length("body"), "n")
-    return (
-        parts.filter("level = 1")
-        .join(written, "hash")
-        .filter(F.col("first") < place)
-        .groupBy("id")
-        .agg(F.min_by("first.id", choice).alias("parent"))
-    )
+    best = F.min_by(F.struct("hash", "first", "writers"), choice).alias("best")
+    quoted = parts.filter("level = 1").join(written, "hash").filter(F.col("first") < place).groupBy("id", "sent").agg(best)
+    found = [stored(quoted.select("id", "sent", "best.*"), "quoted-passages")]
+
+    held = parts.select("id", "level", F.col("hash").alias("beside")).distinct()
+    repeated = held.filter("level > 0").withColumn("level", F.col("level") - 1)
+    writers = parts.filter("level = 0").select("id", "sent", "hash").distinct()
+    while found[-1].filter("writers > 1").take(1):
+        shared = found[-1].filter("writers > 1")
+        wanted = writers.join(shared.select("hash").distinct(), "hash", "left_semi")
+        writers = stored(with_passages(wanted, held).drop("level"), "passage-writers")
+        asked = with_passages(shared.select("id", "sent", "hash", F.col("writers").alias("before")), repeated)
+        fewest = F.min_by(F.struct("hash", "first", "writers"), F.struct("writers", "level", "first", "hash")).alias("best")
+        fewer = (
+            asked.join(writers.groupBy("hash").agg(*summary), "hash")
+            .filter((F.col("first") < place) & (F.col("writers") < F.col("before")))
+            .groupBy("id", "sent")
+            .agg(fewest)
+        )
+        found.append(stored(fewer.select("id", "sent", "best.*"), "quoted-passages"))
+    return reduce(DataFrame.unionAll, found).groupBy("id").agg(F.min_by("first.id", "writers").alias("parent"))
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -96,7 +120,7 @@ def conversations_from_quotes(messages: DataFrame, id_col: str = "message_id", t
     ``conversation_id`` is the id of the first message; ordering by it, ``depth``
     and id gives each conversation in reply order.  A message that quotes
     nothing written before it, by ``sent`` and id, starts a conversation.
-    Copies of a text count as written by the earliest.  Repeated ids keep
+    Copies of a text that nothing quoted tells apart count as written by the earliest.  Repeated ids keep
     their first row by ``sent`` and text; rows with a NULL id are left out, as nothing can refer to
     them.  A NULL text is empty.  Other columns are ignored.
     """

@@ -26,6 +26,31 @@ def test_replies_follow_quotes(spark):
     assert found[1].text == "Shall we meet on Monday?\n\nThanks"
 
 
+def test_common_passages_lead_to_their_own_conversation(spark):
+    # Made-up messages: short answers that several threads share, told apart by what else is quoted.
+    messages = [
+        (1, 1, "Is the red shelf full?"),
+        (2, 1, "Is the blue shelf full?"),
+        (3, 2, "> Is the red shelf full?\n\nYes"),
+        (4, 2, "> Is the blue shelf full?\n\nYes"),
+        (5, 3, "> > Is the red shelf full?\n> Yes\n\nThanks"),
+        (6, 3, "> > Is the blue shelf full?\n> Yes\n\nThanks"),
+        (7, 4, "> > > Is the blue shelf full?\n> > Yes\n> Thanks\n\nBye"),
+        # Only all three passages together name the writer.
+        (10, 1, "One\n\nTwo"),
+        (11, 1, "Two\n\nThree"),
+        (12, 1, "One\n\nThree"),
+        (13, 1, "One\n\nTwo\n\nThree"),
+        (14, 2, "> One\n>\n> Two\n>\n> Three\n\nFour"),
+        # Nothing else is quoted, so the earliest writer counts.
+        (20, 5, "> Yes\n\nReally?"),
+    ]
+    found = {r.message_id: r for r in conversations_from_quotes(spark.createDataFrame(messages, SCHEMA)).collect()}
+    parents = {3: 1, 4: 2, 5: 3, 6: 4, 7: 6, 14: 13, 20: 3}
+    assert {n: r.parent_id for n, r in found.items()} == {n: parents.get(n) for n, *_ in messages}
+    assert (found[7].conversation_id, found[7].depth) == (2, 3)
+
+
 def test_odd_rows(odd, empty):
     def built(rows):
         return conversations_from_quotes(rows.withColumnRenamed("doc_id", "message_id").selectExpr("*", "CAST(NULL AS long) AS sent"))
