@@ -4,8 +4,8 @@ Some secrets are plain: an assigned password, an access key, a long
 hexadecimal string.  Others are weak by themselves: a user name, a host, a
 random-looking word.  A credential has parts that complement each other, so weak
 candidates are reported only if one of another role stands close by.  That is
-an interval join within each document: a range frame over the parts in text
-order finds, for each, whether a complement lies within ``REACH`` characters,
+an interval join within each document: the furthest end before each part and the
+next start after it tell whether a complement lies within ``REACH`` characters,
 without forming pairs.
 """
 
@@ -89,10 +89,17 @@ def found_parts(docs: DataFrame) -> DataFrame:
 
 
 def linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The parts to report: all plain ones, and weak ones with a part of another role within ``reach``."""
+    """The parts to report: all plain ones, and weak ones with at most ``reach`` characters between them and a complement."""
     role = F.element_at(F.array(*[F.lit(ROLES.index(k.role)) for k in KINDS]), F.col("kind") + 1)
-    near = Window.partitionBy("key").orderBy("start").rangeBetween(-reach, reach)
-    beside = [F.max(F.when(F.col("role") == r, 1)).over(near).isNotNull() for r in range(len(ROLES))]
+    # Both frames only grow, so each takes one pass; a frame that ends with the last row would be read anew for every part.
+    so_far, from_here = (
+        Window.partitionBy("key").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow) for order in (F.asc("start"), F.desc("start"))
+    )
+    beside = [
+        F.coalesce(F.max(F.when(F.col("role") == r, F.col("end"))).over(so_far) >= F.col("start") - reach, F.lit(False))
+        | F.coalesce(F.min(F.when(F.col("role") == r, F.col("start"))).over(from_here) <= F.col("end") + reach, F.lit(False))
+        for r in range(len(ROLES))
+    ]
     # A secret completes an identifier or an endpoint; either of those completes a secret.
     complete = F.when(F.col("role") == 0, beside[1] | beside[2]).otherwise(beside[0])
     weak = F.element_at(F.array(*[F.lit(k.weak) for k in KINDS]), F.col("kind") + 1)
