@@ -75,7 +75,7 @@ def with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
 def occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``key, start, length, item`` of every place in ``docs`` (``key, text``) where a window stands."""
     start = F.col("at") - F.col("offset")
-    by_window = windows.groupBy("rare", "offset", "length", F.concat_ws(" ", "words").alias("window")).agg(F.collect_set("item").alias("items"))
+    by_window = windows.groupBy("rare", "offset", "length", F.concat_ws(" ", "words").alias("window")).agg(F.collect_set(F.struct("item")).alias("items"))
     here = F.concat_ws(" ", F.slice("all", start + 1, F.col("length")))
     return (
         docs.select("key", words_of(F.col("text")).alias("all"))
@@ -83,7 +83,8 @@ def occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
         .join(F.broadcast(by_window), F.lower("word") == F.col("rare"))
         .filter((start >= 0) & (start + F.col("length") <= F.size("all")))
         .filter(F.when((start >= 0) & (start + F.col("length") <= F.size("all")), small_letters(here) == F.col("window")))
-        .select("key", start.alias("start"), "length", F.explode("items").alias("item"))
+        .select("key", start.alias("start"), "length", F.explode("items").alias("of"))
+        .select("key", "start", "length", "of.item")
     )
 
 
@@ -111,6 +112,7 @@ def contamination(
 
     A word is hit if it lies in any occurrence of a window of any item, with
     A-Z read as lower case; ``items`` lists the ids of those items, sorted as strings.
+    Items without an id count too, but aren't listed.
     NULL and empty texts have no words, and such items no windows.  Repeated
     rows get equal results.  Other columns are ignored.
     """

@@ -48,6 +48,14 @@ def test_hits_equal_plain_search(spark, monkeypatch):
     assert clean == {n for n, (hit, _) in expected.items() if not hit}
 
 
+def test_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "so one two three it is"), (2, "four five"), (3, "six")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three"), (None, "four five"), ("a", "five")], ITEMS)
+    found = {r.doc_id: (r.n_hit, r["items"], r.contaminated) for r in contamination(docs, items).collect()}
+    assert found == {1: (3, [], True), 2: (2, ["a"], True), 3: (0, [], False)}
+    assert [r.doc_id for r in uncontaminated(docs, items).collect()] == [3]
+
+
 def test_odd_rows(spark, odd, empty):
     items = spark.createDataFrame([("a", "One"), ("a", "One"), ("b", None), (None, "nowhere to be found")], ITEMS)
     found = contamination(odd, items).collect()
