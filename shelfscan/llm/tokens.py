@@ -3,7 +3,8 @@
 A long text is cut before the BPE library sees it, at places where the split
 pattern always starts a new piece whatever stands around: a single space
 between two visible characters.  The pieces, and so the ids, are those of the
-whole text, while memory per call stays bounded.
+whole text, while memory per call stays bounded.  A very long run of white
+space, which the split pattern can't take, is one piece by itself.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Characters given to the encoder at once, where the text has a safe boundary.
 PART_CHARS = 50_000
 SAFE_BOUNDARY = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
+# White space as the split pattern has it: four control characters don't count.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -48,7 +51,14 @@ def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
     """Token ids of a whole text, special tokens read as ordinary text."""
     if len(text) <= PART_CHARS:
         return encoder.encode_ordinary(text)
-    return [i for part in parts(text) for i in encoder.encode_ordinary(part)]
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # The last white space before a word belongs to what follows.
+        end = run.end() - (run.end() < len(text))
+        ids += [i for part in parts(text[start : run.start()]) for i in encoder.encode_ordinary(part)]
+        ids += encoder._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + [i for part in parts(text[start:]) for i in encoder.encode_ordinary(part)]
 
 
 def encoded(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
