@@ -26,11 +26,12 @@ from shelfscan.llm.tables import stored
 from shelfscan.llm.vectors import matrix, usable_vectors
 
 NEIGHBOURS = 20
-# Pivots are drawn from the distinct vectors by hash; places fit in a byte up to 256 pivots.
+# Pivots are drawn from the distinct vectors by hash; their places fit in a signed byte up to 128 pivots.
 PIVOTS = 128
 PATIENCE = 1000
-PART_ROWS = 16_384
+PART_ROWS = 32_768
 BLOCK_QUERIES = 1024
+STRETCH = 4096
 
 
 def levelled(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -46,15 +47,23 @@ def levelled(vectors: np.ndarray, longest: float) -> np.ndarray:
 def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Place of each pivot (column) in each vector's order of pivots, the nearest first."""
     order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
-    found = np.empty(order.shape, np.uint8)
-    np.put_along_axis(found, order, np.arange(len(pivots), dtype=np.uint8)[None, :], axis=1)
+    found = np.empty(order.shape, np.int8)
+    np.put_along_axis(found, order, np.arange(len(pivots), dtype=np.int8)[None, :], axis=1)
     return found
 
 
-def footrule(files: np.ndarray, query: np.ndarray) -> np.ndarray:
+def footrule(files: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """Footrule distance of a query's places to those of every vector in the inverted files."""
-    seen = query[:, None]
-    return (np.maximum(files, seen) - np.minimum(files, seen)).sum(axis=0, dtype=np.uint16)
+    total = np.empty(files.shape[1], np.uint16)
+    half = (len(files) + 1) // 2
+    # A stretch of the files at a time, which stays in the processor's cache.
+    for start in range(0, files.shape[1], STRETCH):
+        apart = np.subtract(files[:, start : start + STRETCH], seen[:, None])
+        apart = np.abs(apart, out=apart).view(np.uint8)
+        # Two differences still fit in a byte.
+        np.add(apart[: len(apart) - half], apart[half:], out=apart[: len(apart) - half])
+        total[start : start + STRETCH] = apart[:half].astype(np.uint16).sum(axis=0, dtype=np.uint16)
+    return total
 
 
 def search(vectors: np.ndarray, files: np.ndarray, query: np.ndarray, seen: np.ndarray, k: int, patience: int):
@@ -63,10 +72,13 @@ def search(vectors: np.ndarray, files: np.ndarray, query: np.ndarray, seen: np.n
     best, scores = np.empty(0, np.int64), np.empty(0)
     for start in range(0, len(ranked), patience):
         run = ranked[start : start + patience]
-        places_, values = np.concatenate([best, run]), np.concatenate([scores, (vectors[run] * query).sum(axis=1)])
-        top = np.lexsort((places_, -values))[:k]
-        unchanged = len(best) == k and np.array_equal(places_[top], best)
-        best, scores = places_[top], values[top]
+        values = np.einsum("ij,j->i", vectors[run], query)
+        least = scores[-1] if len(best) == k else np.partition(values, -k)[-k] if len(run) > k else -np.inf
+        near = values >= least
+        found, values = np.concatenate([best, run[near]]), np.concatenate([scores, values[near]])
+        top = np.lexsort((found, -values))[:k]
+        unchanged = len(best) == k and np.array_equal(found[top], best)
+        best, scores = found[top], values[top]
         if unchanged:
             break
     return best, scores
@@ -98,8 +110,8 @@ def nearest_neighbours(
     Equal vectors are one entry of the index, with the ``k + 1`` smallest ids:
     more can't be among a query's nearest.
     """
-    if not 1 <= pivots <= 256:
-        raise ValueError("pivots must be from 1 to 256")
+    if not 1 <= pivots <= 128:
+        raise ValueError("pivots must be from 1 to 128")
     found, length = usable_vectors(rows, id_col, vector_col)
     nonzero = F.exists("vec", lambda x: x != 0)
     found = stored(found.select(F.col("id").cast("long").alias("id"), "vec").filter(F.col("id").isNotNull() & nonzero).distinct(), "vectors")
