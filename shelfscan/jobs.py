@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.functions.decimals import DECIMAL_TEXT_PATTERN
-from shelfscan.plans import approx, audits, clusters, history, models, quality, receipts, reports, tables, users
+from shelfscan.plans import approx, audits, clusters, history, models, quality, receipts, recommend, reports, tables, users
 from shelfscan.session import scratch_path
 from shelfscan.sources import erasure, exports, storage
 
@@ -412,3 +412,11 @@ def predict_missing_brand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predict_receipt_rejection(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.predict_receipt_rejection(_docs(spark, base_dir))
+
+
+def recommend_brands(spark: SparkSession, base_dir: str, k: int = recommend.TOP_K) -> DataFrame:
+    return recommend.recommend_brands(_docs(spark, base_dir), k)
+
+
+def recommendation_hits(spark: SparkSession, base_dir: str, k: int = recommend.TOP_K) -> DataFrame:
+    return recommend.recommendation_hits(_docs(spark, base_dir), k)
