@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscan.functions.decimals import DECIMAL_TEXT_PATTERN
 from shelfscan.plans import approx, audits, clusters, history, models, quality, receipts, recommend, reports, tables, users
 from shelfscan.session import scratch_path
-from shelfscan.sources import erasure, exports, storage
+from shelfscan.sources import buckets, erasure, exports, storage, upkeep
 
 # Scan-month window of the headline brand report.
 REPORT_START = "2021-01-01"
@@ -229,25 +229,32 @@ def upsert_receipt_versions(spark: SparkSession, base_dir: str, target: str | No
     """Merge the exports under ``base_dir`` into the stored table ``current_receipts`` and return its rows.
 
     Call it once for each folder of new exports, in any order; a repeated call changes nothing.
+    Only the buckets of the receipts in these exports are rewritten.
     """
-    target = target or scratch_path(spark, "tables")
-    merged = receipts.current_receipt_rows(_docs(spark, base_dir))
-    if storage.table_exists(spark, target, "current_receipts"):
-        merged = receipts.merge_receipt_versions(storage.read_stored(spark, target, "current_receipts"), _docs(spark, base_dir))
-    return storage.replace_table(spark, merged, target, "current_receipts").drop("exported_at")
+    target, rows = target or scratch_path(spark, "tables"), receipts.current_receipt_rows(_docs(spark, base_dir))
+    bucket = buckets.by_creation("receiptId")
+    return buckets.merge(spark, target, "current_receipts", rows, bucket, receipts.merge_receipt_versions).drop("exported_at")
 
 
 def receipt_version_history(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Merge the exports under ``base_dir`` into the stored table ``receipt_versions`` and return it.
 
     Call it once for each folder of new exports, in any order; a repeated call changes nothing.
+    Only the buckets of the receipts in these exports are rewritten.
     """
-    target, docs = target or scratch_path(spark, "tables"), _docs(spark, base_dir)
-    if storage.table_exists(spark, target, "receipt_versions"):
-        versions = history.merge_version_history(storage.read_stored(spark, target, "receipt_versions"), docs)
-    else:
-        versions = history.with_validity(history.receipt_versions(docs))
-    return storage.replace_table(spark, versions, target, "receipt_versions")
+    versions = history.with_validity(history.receipt_versions(_docs(spark, base_dir)))
+    bucket = buckets.by_creation("receiptId")
+    return buckets.merge(spark, target or scratch_path(spark, "tables"), "receipt_versions", versions, bucket, history.merge_histories)
+
+
+def withdraw_exports(
+    spark: SparkSession, base_dir: str, first: int = 20210215, last: int = 20210221, target: str | None = None
+) -> DataFrame:
+    """Take the daily exports from ``first`` to ``last`` out of the tables under ``target``, which are loaded first if absent."""
+    if target is None or not all(buckets.exists(spark, target, name) for name in tables.RECEIPT_SPECS):
+        target = target or scratch_path(spark, "tables")
+        upkeep.load_exports(spark, target, _docs(spark, base_dir))
+    return upkeep.withdraw_exports(spark, target, first, last)
 
 
 def combine_receipt_feeds(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -64,16 +64,14 @@ def upsert_receipt_versions(docs: DataFrame) -> DataFrame:
     return current_receipt_rows(docs).drop("exported_at")
 
 
-def merge_receipt_versions(current: DataFrame, batch_docs: DataFrame) -> DataFrame:
-    """Merge raw documents into a table of :func:`current_receipt_rows`.
+def merge_receipt_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge two tables of :func:`current_receipt_rows`.
 
     An older version never replaces a newer one: the union is reduced again
     by (modifyDate, exported_at), so merging batches in any order, or the
     same batch twice, gives the same table.
     """
-    incoming = current_receipt_rows(batch_docs)
-    both = current.unionByName(incoming)
-    return latest_by(both, "receiptId", version_order())
+    return latest_by(current.unionByName(incoming), "receiptId", version_order())
 
 
 def receipt_status_by_month(docs: DataFrame) -> DataFrame:

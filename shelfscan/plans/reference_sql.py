@@ -444,9 +444,9 @@ FROM receipt_docs d JOIN before b ON d.export_batch = b.export_batch
 GROUP BY d.export_batch"""
 
 SCAN_SESSIONS = """WITH first_scan AS (
-  SELECT _id, min((dateScanned, userId IS NULL, userId)) AS s FROM receipt_docs GROUP BY _id
+  SELECT _id, min((dateScanned, userId IS NULL, -modifyDate, userId)) AS s FROM receipt_docs GROUP BY _id
 ),
-scans AS (SELECT s[3] AS userId, s[1] AS ts FROM first_scan WHERE s[3] IS NOT NULL),
+scans AS (SELECT s[4] AS userId, s[1] AS ts FROM first_scan WHERE s[4] IS NOT NULL),
 flagged AS (
   SELECT userId, ts,
          CASE WHEN lag(ts) OVER (PARTITION BY userId ORDER BY ts) IS NULL

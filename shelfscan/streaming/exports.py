@@ -9,8 +9,8 @@ read with ``read_*``.
 
 * Receipts table and barcode coverage use Spark's own stateful operators
   (``dropDuplicates``, streaming aggregation) with exactly-once sinks.
-* Current receipts keep one row per receipt in the aggregation state and
-  emit changed rows per micro-batch.
+* Current receipts are merged into a table of which each micro-batch
+  rewrites only the buckets it touches.
 * Top brands joins distinct header versions and lines in a stream-stream
   join on the receipt keys, then meets the items side in one keyed
   ``applyInPandasWithState`` step per barcode.
@@ -31,7 +31,9 @@ from shelfscan.functions.dates import epoch_ms_to_ts, month_label, month_year_la
 from shelfscan.operators.nested import has_lines
 from shelfscan.operators.sequences import sessions
 from shelfscan.plans import reports
+from shelfscan.plans.receipts import current_receipt_rows, merge_receipt_versions
 from shelfscan.plans.tables import ITEMS_SPEC, PURCHASES_SPEC, RECEIPTS_SPEC, build_purchases, flat_rows, header_column
+from shelfscan.sources import buckets
 from shelfscan.sources.exports import RECEIPT_DOCS_SCHEMA
 from shelfscan.streaming.batchlog import BatchLog
 
@@ -79,43 +81,26 @@ def read_build_receipts(spark: SparkSession, out: str) -> DataFrame:
 
 # Current receipts.
 
-_CURRENT_COLS = [*RECEIPTS_SPEC.columns, "export_batch", "exported_at"]
-
 
 def start_receipt_upserts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the current version of every receipt; each micro-batch logs the receipts whose version changed.
+    """Keep a table with the current version of every receipt, merged by receiptId.
 
-    The aggregation state is the table keyed by receiptId: a version
-    replaces the stored one only with a later modifyDate, or an equal one
-    and a later exported_at, so late or repeated versions resolve the same
-    whatever their arrival order.
+    A version replaces the stored one only with a later modifyDate, or an
+    equal one and a later exported_at, so late or repeated versions, and
+    micro-batches that run again after a stop, resolve the same.  A
+    micro-batch rewrites only the buckets of its own receipts.
     """
-    spark = stream.sparkSession
-    header = [header_column(stream, src, o, o in RECEIPTS_SPEC.dates).alias(o) for o, src in RECEIPTS_SPEC.header.items()]
-    rows = stream.select(*header, "export_batch", "exported_at")
-    rest = [c for c in _CURRENT_COLS if c != "receiptId"]
-    current = rows.groupBy("receiptId").agg(
-        F.max_by(F.struct(*rest), F.struct("modifyDate", "exported_at")).alias("_v")
-    ).select("receiptId", *[F.col("_v").getField(c).alias(c) for c in rest])
-    log = BatchLog(spark, root)
-    writer = current.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, "changes", bid))
-    return _start(writer, checkpoint, available_now)
 
+    def merge(docs: DataFrame, _: int) -> None:
+        rows, bucket = current_receipt_rows(docs), buckets.by_creation("receiptId")
+        buckets.merge(docs.sparkSession, root, "current_receipts", rows, bucket, merge_receipt_versions)
 
-def read_receipt_upserts(spark: SparkSession, root: str) -> DataFrame:
-    """The current-receipt table: the latest logged version of each receipt."""
-    schema = T.StructType([f for f in _current_schema().fields])
-    changes = BatchLog(spark, root).read_rows("changes", schema)
-    rest = [c for c in _CURRENT_COLS if c != "receiptId"]
-    picked = changes.groupBy("receiptId").agg(F.max_by(F.struct(*rest), F.struct("modifyDate", "exported_at")).alias("_v"))
-    return picked.select("receiptId", *[F.col("_v").getField(c).alias(c) for c in rest if c != "exported_at"])
+    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def _current_schema() -> T.StructType:
-    ts = T.TimestampNTZType()
-    types = {d: ts for d in RECEIPTS_SPEC.dates}
-    types.update(bonusPointsEarned=T.LongType(), purchasedItemCount=T.LongType(), export_batch=T.LongType(), exported_at=ts)
-    return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in _CURRENT_COLS])
+def read_receipt_upserts(spark: SparkSession, root: str) -> DataFrame:
+    """The current-receipt table."""
+    return buckets.read(spark, root, "current_receipts").drop("exported_at")
 
 
 # Barcode coverage.
@@ -408,6 +393,7 @@ _SCANS_SCHEMA = T.StructType(
     [
         T.StructField("receiptId", T.StringType()),
         T.StructField("scanned", T.LongType()),
+        T.StructField("modified", T.LongType()),
         T.StructField("userId", T.StringType()),
     ]
 )
@@ -422,36 +408,40 @@ _SESSIONS_SCHEMA = T.StructType(
 _TOUCHED_SCHEMA = T.StructType([T.StructField("userId", T.StringType())])
 
 
-def _scan_order(scanned: str, user: str):
-    """Earliest scan first; among equally early rows, one that names a user."""
-    return F.struct(F.col(scanned).alias("scanned"), F.col(user).isNull().alias("no_user"), F.col(user).alias("userId"))
+def _scan_order(prefix: str = "") -> Column:
+    """Earliest scan first; among equally early rows those that name a user, the latest version before others."""
+    scanned, modified, user = (F.col(prefix + c) for c in ("scanned", "modified", "userId"))
+    return F.struct(scanned.alias("scanned"), user.isNull().alias("no_user"), (-modified).alias("age"), user.alias("userId"))
+
+
+def _scans(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        F.col("_id").alias("receiptId"), F.col("dateScanned").alias("scanned"), F.coalesce("modifyDate", F.lit(0)).alias("modified"), "userId"
+    )
 
 
 def _first_scans(scans: DataFrame) -> DataFrame:
     """Each receipt's earliest scan and the user of that scan."""
-    picked = scans.groupBy("receiptId").agg(F.min(_scan_order("scanned", "userId")).alias("_s"))
-    return picked.select("receiptId", F.col("_s.scanned").alias("scanned"), F.col("_s.userId").alias("userId"))
+    picked = scans.groupBy("receiptId").agg(F.min(_scan_order()).alias("_s"))
+    return picked.select("receiptId", F.col("_s.scanned").alias("scanned"), (-F.col("_s.age")).alias("modified"), F.col("_s.userId").alias("userId"))
 
 
 def _sessions_batch(log: BatchLog, docs: DataFrame, batch_id: int, gap_ms: int) -> None:
-    new = _first_scans(docs.select(F.col("_id").alias("receiptId"), F.col("dateScanned").alias("scanned"), "userId"))
+    new = _first_scans(_scans(docs))
     # The logged history is only ever filtered by keys of this batch (semi
     # joins), so its rows are scanned but only those of the receipts and
     # users the batch touches are shuffled and aggregated.
     history = log.read_rows("scans", _SCANS_SCHEMA, batch_id)
     prior = _first_scans(history.join(new.select("receiptId"), "receiptId", "left_semi"))
-    o = prior.select("receiptId", F.col("scanned").alias("_os"), F.col("userId").alias("_ou"))
+    o = prior.select("receiptId", *[F.col(c).alias(f"old_{c}") for c in ("scanned", "modified", "userId")])
     changed = (
         new.join(o, "receiptId", "left")
-        .filter(
-            F.col("_os").isNull()
-            | (_scan_order("scanned", "userId") < _scan_order("_os", "_ou"))
-        )
+        .filter(F.col("old_scanned").isNull() | (_scan_order() < _scan_order("old_")))
         .persist()
     )
     touched = (
         changed.select("userId")
-        .unionByName(changed.select(F.col("_ou").alias("userId")))
+        .unionByName(changed.select(F.col("old_userId").alias("userId")))
         .filter(F.col("userId").isNotNull())
         .distinct()
         .persist()
@@ -460,7 +450,7 @@ def _sessions_batch(log: BatchLog, docs: DataFrame, batch_id: int, gap_ms: int)
         # A receipt a touched user may hold now was either logged with that
         # user before or changed in this batch; its first scan is the
         # earliest of all its logged rows and its change.
-        changes = changed.select("receiptId", "scanned", "userId")
+        changes = changed.select("receiptId", "scanned", "modified", "userId")
         theirs = (
             history.join(touched, "userId", "left_semi")
             .select("receiptId")
@@ -508,7 +498,7 @@ def read_scan_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def sessions_from_docs(docs: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """The same sessions computed in one batch over all documents."""
-    first = _first_scans(docs.select(F.col("_id").alias("receiptId"), F.col("dateScanned").alias("scanned"), "userId"))
+    first = _first_scans(_scans(docs))
     s = sessions(first.filter(F.col("userId").isNotNull()), "userId", "scanned", int(gap_minutes * 60_000))
     return s.select(
         "userId",

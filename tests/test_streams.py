@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.plans import reports, tables
+from shelfscan.plans.receipts import upsert_receipt_versions
 from shelfscan.sources.exports import RECEIPT_DOCS_SCHEMA, parse_receipt_export_lines, receipt_docs
 from shelfscan.streaming import exports as st
 
@@ -108,8 +109,9 @@ SCANS_FIRST = [("s1", "u1", 0), ("s2", "u1", 50), ("s3", "u2", 10), ("s4", "u2",
 SCANS_SECOND = [("s7", "u1", 25), ("s5", "u3", 5), ("s6", "u1", 1), ("s1", "u1", 0)]
 
 
-def _scan_line(receipt: str, user: str | None, minute: int) -> str:
+def _scan_line(receipt: str, user: str | None, minute: int, modified: int | None = None) -> str:
     who = f'"userId":"{user}",' if user else ""
+    who += f'"modifyDate":{{"$date":{modified}}},' if modified else ""
     return (
         f'{{"_id":{{"$oid":"{receipt}"}},{who}"dateScanned":{{"$date":{1609459200000 + minute * 60_000}}},'
         '"rewardsReceiptItemList":[{"partnerItemId":"1","barcode":"A","quantityPurchased":1}]}'
@@ -126,3 +128,21 @@ def test_stream_sessions_on_made_up_scans(spark, tmp_path):
         (r.userId, r.session_start.minute, r.session_end.minute, r.receipts) for r in got.collect()
     )
     assert rows == [("u1", 0, 50, 4), ("u2", 10, 20, 2), ("u3", 5, 5, 1)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_user_of_a_session_is_that_of_the_latest_version(spark, tmp_path, order):
+    """Three made-up versions of a receipt scanned at one time; the latest names no user, the one before it u2."""
+    versions = [("s1", "u1", 0, 1), ("s1", "u2", 0, 2), ("s1", None, 0, 3)]
+    parts = [_docs(spark, [_scan_line(*versions[i])], day) for day, i in enumerate(order, 1)]
+    root = _run_parts(spark, str(tmp_path), parts, st.start_scan_sessions)
+    assert [r.userId for r in st.read_scan_sessions(spark, root).filter("receipts > 0").collect()] == ["u2"]
+
+
+def test_stream_of_current_receipts(spark, data_root, tmp_path):
+    """Merged part by part, the newest first, the table equals the current receipts of all exports."""
+    docs = receipt_docs(spark, f"{data_root}/odd")
+    cut = docs.agg(F.percentile_approx("export_batch", 0.5)).first()[0]
+    parts = [docs.filter(F.col("export_batch") > cut), docs.filter(F.col("export_batch") <= cut)]
+    root = _run_parts(spark, str(tmp_path), parts, st.start_receipt_upserts)
+    assert _equal(st.read_receipt_upserts(spark, root), upsert_receipt_versions(docs))
