@@ -35,18 +35,26 @@ def decimal_or_null(c: Column) -> Column:
     return F.when(is_decimal_text(c), c.try_cast(_WORK_TYPE))
 
 
-def sum_money(c: Column) -> Column:
-    """Sum of decimal text as ``decimal(38,2)``, rounded half up once at the end; NULL and invalid text are skipped.
+def money_parts(c: Column) -> tuple[Column, Column]:
+    """Whole units and fraction of decimal text, both with its sign; NULL for NULL and invalid text.
 
-    Whole numbers and fractions are summed apart, so that neither many digits
-    before the point nor many after it are lost.
+    Summed apart, neither many digits before the point nor many after it are lost.
     """
     valid = F.when(is_decimal_text(c), c)
-    whole = F.sum(F.substring_index(valid, ".", 1).try_cast("decimal(38,0)"))
     digits = F.concat(F.when(valid.startswith("-"), "-").otherwise(""), F.lit("0."), F.regexp_extract(valid, FRACTION_PATTERN, 1), F.lit("0"))
-    fraction = F.sum(digits.cast("decimal(28,28)"))
+    return F.substring_index(valid, ".", 1).try_cast("decimal(38,0)"), digits.cast("decimal(28,28)")
+
+
+def money_total(whole: Column, fraction: Column) -> Column:
+    """``decimal(38,2)``, rounded half up, of units and fractions as :func:`money_parts` gives them, or of sums of them."""
     units = whole + F.floor(fraction)
     rest = fraction - F.floor(fraction)
     # Half up means away from zero, so below zero the distance to the next whole number is rounded.
     total = F.when(units < 0, units + 1 - F.round(1 - rest, 2)).otherwise(units + F.round(rest, 2))
     return total.cast("decimal(38,2)")
+
+
+def sum_money(c: Column) -> Column:
+    """Sum of decimal text as ``decimal(38,2)``, rounded half up once at the end; NULL and invalid text are skipped."""
+    whole, fraction = money_parts(c)
+    return money_total(F.sum(whole), F.sum(fraction))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.functions.decimals import DECIMAL_TEXT_PATTERN
-from shelfscan.plans import approx, audits, clusters, history, models, quality, receipts, recommend, reports, tables, users
+from shelfscan.plans import approx, audits, clusters, history, models, quality, receipts, recommend, reports, restated, similar, spans, tables, users
 from shelfscan.session import scratch_path
 from shelfscan.sources import buckets, erasure, exports, storage, upkeep
 
@@ -427,3 +427,31 @@ def recommend_brands(spark: SparkSession, base_dir: str, k: int = recommend.TOP_
 
 def recommendation_hits(spark: SparkSession, base_dir: str, k: int = recommend.TOP_K) -> DataFrame:
     return recommend.recommendation_hits(_docs(spark, base_dir), k)
+
+
+# Restated and long-term figures.
+
+
+def restated_monthly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return restated.restated_monthly_spend(_docs(spark, base_dir))
+
+
+def user_points_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return receipts.user_points_ledger(_docs(spark, base_dir))
+
+
+def scan_month_span_statistics(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Users and spend over every span of scan months, from the summaries stored under ``target``, which are brought up to date."""
+    return spans.span_statistics(spans.renew_summaries(spark, target or scratch_path(spark, "tables"), _docs(spark, base_dir)))
+
+
+# Similar products.
+
+
+def match_similar_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = _docs(spark, base_dir)
+    return similar.match_similar_products(docs, tables.build_items(docs))
+
+
+def similar_product_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar.similar_product_accuracy(tables.build_items(_docs(spark, base_dir)))

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions.dates import date_to_epoch_ms, epoch_ms_to_ts, year_month_label
-from shelfscan.functions.decimals import is_bad_decimal_text, sum_money
+from shelfscan.functions.decimals import is_bad_decimal_text, is_decimal_text, money_parts, money_total, sum_money
 from shelfscan.functions.items import whole_number
 from shelfscan.operators.nested import LINES
 from shelfscan.operators.sequences import with_previous
@@ -253,3 +253,32 @@ def user_scan_summary(docs: DataFrame, user_docs: DataFrame) -> DataFrame:
         )
     )
 
+
+def user_points_ledger(docs: DataFrame) -> DataFrame:
+    """Every award of points on a current receipt, in time order, with its user's balance after it.
+
+    Awards are numbered and summed within each hour of a user, and each hour
+    starts from the totals of the hours before it, so a user with very many
+    awards is spread over many tasks.
+    """
+    cur = current_documents(docs.select("_id", "modifyDate", "exported_at", "userId", "pointsAwardedDate", "pointsEarned"))
+    awards = cur.filter(F.col("userId").isNotNull() & F.col("pointsAwardedDate").isNotNull() & is_decimal_text(F.col("pointsEarned"))).select(
+        "userId",
+        F.floor(F.col("pointsAwardedDate") / 3_600_000).alias("hour"),
+        F.col("pointsAwardedDate").alias("ms"),
+        F.col("_id").alias("receiptId"),
+        money_total(*money_parts(F.col("pointsEarned"))).alias("points"),
+    )
+    earlier = Window.partitionBy("userId").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = awards.groupBy("userId", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("points").alias("total"))
+    starts = hours.select("userId", "hour", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("n", "total")])
+    so_far = Window.partitionBy("userId", "hour").orderBy("ms", "receiptId").rowsBetween(Window.unboundedPreceding, 0)
+    counted = awards.withColumns({"n": F.count(F.lit(1)).over(so_far), "total": F.sum("points").over(so_far)})
+    return counted.join(starts, ["userId", "hour"]).select(
+        "userId",
+        (F.col("n_before") + F.col("n")).alias("entry"),
+        epoch_ms_to_ts(F.col("ms")).alias("awarded_at"),
+        "receiptId",
+        "points",
+        (F.col("total_before") + F.col("total")).cast("decimal(38,2)").alias("balance"),
+    )

@@ -461,8 +461,36 @@ numbered AS (
 SELECT userId, epoch_ms(min(ts)) AS session_start, epoch_ms(max(ts)) AS session_end, count(*) AS receipts
 FROM numbered GROUP BY userId, k"""
 
+RESTATED_MONTHLY_SPEND = f"""WITH moments AS (
+  SELECT unnest(generate_series(
+    date_trunc('month', min(exported_at)) + INTERVAL 1 MONTH,
+    date_trunc('month', max(exported_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS as_of
+  FROM receipt_docs
+),
+known AS (
+  SELECT as_of, r.*, row_number() OVER (PARTITION BY as_of, _id ORDER BY modifyDate DESC, exported_at DESC) AS k
+  FROM moments JOIN receipt_docs r ON r.exported_at < as_of
+)
+SELECT CAST(as_of AS DATE) AS as_of, strftime(epoch_ms(dateScanned), '%Y-%m') AS scan_month, count(*) AS receipts,
+  count_if(rewardsReceiptStatus IN ('FINISHED', 'REJECTED')) AS settled,
+  CAST(sum(CASE WHEN regexp_full_match(totalSpent, {DECIMAL_TEXT}) THEN CAST(totalSpent AS DECIMAL(38, 6)) END)
+       AS DECIMAL(38, 2)) AS total_spent
+FROM known WHERE k = 1 GROUP BY ALL"""
+
+USER_POINTS_LEDGER = f"""WITH {CURRENT_CTE},
+awards AS (
+  SELECT userId, pointsAwardedDate AS ms, _id, CAST(CAST(pointsEarned AS DECIMAL(38, 6)) AS DECIMAL(38, 2)) AS points
+  FROM cur
+  WHERE userId IS NOT NULL AND pointsAwardedDate IS NOT NULL AND regexp_full_match(pointsEarned, {DECIMAL_TEXT})
+)
+SELECT userId, row_number() OVER so_far AS entry, epoch_ms(ms) AS awarded_at, _id AS receiptId, points,
+  sum(points) OVER so_far AS balance
+FROM awards WINDOW so_far AS (PARTITION BY userId ORDER BY ms, _id ROWS UNBOUNDED PRECEDING)"""
+
 # Every query with a reference statement, by query name.
 REFERENCE_SQL = {
+    "restated_monthly_spend": RESTATED_MONTHLY_SPEND,
+    "user_points_ledger": USER_POINTS_LEDGER,
     "build_receipts_table": BUILD_RECEIPTS_TABLE,
     "build_purchases_table": BUILD_PURCHASES_TABLE,
     "build_items_table": BUILD_ITEMS_TABLE,
