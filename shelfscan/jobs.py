@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscan.functions.decimals import DECIMAL_TEXT_PATTERN
 from shelfscan.plans import approx, audits, clusters, history, models, quality, receipts, recommend, reports, restated, similar, spans, tables, users
 from shelfscan.session import scratch_path
-from shelfscan.sources import buckets, erasure, exports, storage, upkeep
+from shelfscan.sources import buckets, clustered, erasure, exports, storage, upkeep
 
 # Scan-month window of the headline brand report.
 REPORT_START = "2021-01-01"
@@ -168,6 +168,25 @@ def top_brands_by_month(spark: SparkSession, base_dir: str, n: int = TOP_N, star
     return reports.top_brands_by_month(*_rpi_window(spark, base_dir, start, end), n, start, end)
 
 
+def top_brands_from_stored_tables(
+    spark: SparkSession,
+    base_dir: str,
+    n: int = TOP_N,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
+    database: str | None = None,
+) -> DataFrame:
+    """Top brands by month from the report tables of ``database``, without reading the exports again.
+
+    Without ``database``, the tables are stored in a new one first.
+    """
+    if database is None:
+        target = scratch_path(spark, "report_tables")
+        database = target.rsplit("/", 1)[1].replace("-", "_")
+        clustered.store_report_tables(spark, _docs(spark, base_dir), target, database)
+    return reports.top_brands_by_month(*clustered.report_tables(spark, database), n, start, end)
+
+
 def top_brands_all_months(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.top_brands_all_months(*_rpi(spark, base_dir), TOP_N)
 

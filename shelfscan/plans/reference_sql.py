@@ -500,6 +500,7 @@ REFERENCE_SQL = {
     "purchase_detail": PURCHASE_DETAIL,
     "monthly_brand_ranking": MONTHLY_BRAND_RANKING,
     "top_brands_by_month": TOP_BRANDS_BY_MONTH,
+    "top_brands_from_stored_tables": TOP_BRANDS_BY_MONTH,
     "top_brands_all_months": TOP_BRANDS_ALL_MONTHS,
     "top_brands_by_purchase_month": TOP_BRANDS_BY_PURCHASE_MONTH,
     "brand_units_by_scan_month": BRAND_UNITS_BY_SCAN_MONTH,

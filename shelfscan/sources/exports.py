@@ -147,13 +147,11 @@ def parse_receipt_export_lines(
     """
     keep = [c for c in lines.columns if c != text_col]
     body = lines.filter(F.col(text_col).rlike(r"(?U)\S"))
-    parsed = body.select(
-        *keep,
-        F.col(text_col),
-        F.from_json(
-            F.col(text_col), RAW_RECEIPT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-        ).alias("doc"),
-    )
+    schema = T.StructType([*RAW_RECEIPT_SCHEMA.fields, *[T.StructField(f, T.StringType()) for f in extra_fields]])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    # Exploding the parsed line keeps it one parse; a bare from_json would be repeated for each field read from it.
+    doc = F.explode(F.transform(F.array(text_col), lambda line: F.from_json(line, schema, options)))
+    parsed = body.select(*keep, text_col, doc.alias("doc"))
     d = F.col("doc")
     bad = d.isNull() | d.getField("_corrupt").isNotNull() | d.getField("_id").getField("$oid").isNull()
     docs = parsed.filter(~bad).select(
@@ -172,7 +170,7 @@ def parse_receipt_export_lines(
         d.getField("rewardsReceiptStatus").alias("rewardsReceiptStatus"),
         F.coalesce(F.nullif(F.regexp_extract(F.col(text_col), _BARE_TOTAL, 1), F.lit("")), d.getField("totalSpent")).alias("totalSpent"),
         F.coalesce(d.getField("userId"), F.get_json_object(F.col(text_col), "$.userid")).alias("userId"),
-        *[F.get_json_object(F.col(text_col), f"$.{f}").alias(f) for f in extra_fields],
+        *[d.getField(f).alias(f) for f in extra_fields],
         *keep,
     )
     rejects = parsed.filter(bad).select(
