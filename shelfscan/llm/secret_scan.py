@@ -43,10 +43,12 @@ KINDS = (
     Kind("access", "identifier", r"AKIA[A-Z0-9]+", 0, 18, r"AKIA[A-Z0-9]", False),
     Kind("hex", "secret", r"[0-9a-f]{16,}", 0, 16, r"[0-9a-f]{16}", False),
     Kind("login", "identifier", r"""(?i)\b(user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]+)""", 2, 3, r"(?i)(?:user(?:name)?|login|account|client_?id)[\"' ]*[:=]", True),
-    Kind("random", "secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,99}[0-9])(?=[a-z0-9+/]{0,99}[A-Z])(?=[A-Z0-9+/]{0,99}[a-z])[A-Za-z0-9+/]{20,}", 0, 20, r"[A-Za-z0-9+/]{20}", True),
-    Kind("endpoint", "endpoint", r"(?i)\b[a-z][a-z0-9+.-]{1,20}://[^\s\"'<>]+", 0, 8, r"://", True),
+    Kind("random", "secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]{20,}", 0, 20, r"[A-Za-z0-9+/]{20}", True),
+    Kind("endpoint", "endpoint", r"(?i)\b[a-z][a-z0-9]*+://[^\s\"'<>]+", 0, 8, r"://", True),
 )
 ROLES = ("secret", "identifier", "endpoint")
+# A bare hexadecimal string may be a checksum or a commit, so it completes nothing.
+HEX = [k.name for k in KINDS].index("hex")
 
 
 def matches(text: Column, kind: Kind) -> Column:
@@ -88,25 +90,34 @@ def found_parts(docs: DataFrame) -> DataFrame:
     )
 
 
-def linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The parts to report: all plain ones, and weak ones with at most ``reach`` characters between them and a complement."""
+def linked(parts: DataFrame, reach: int, spare_links: bool = False) -> DataFrame:
+    """The parts to report: all plain ones, and weak ones with at most ``reach`` characters between them and a complement.
+
+    With ``spare_links``, hexadecimal strings within a URL are left out, such as that of a link to a commit.
+    """
     role = F.element_at(F.array(*[F.lit(ROLES.index(k.role)) for k in KINDS]), F.col("kind") + 1)
     # Both frames only grow, so each takes one pass; a frame that ends with the last row would be read anew for every part.
     so_far, from_here = (
         Window.partitionBy("key").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow) for order in (F.asc("start"), F.desc("start"))
     )
+    completing = [(F.col("role") == r) & (F.col("kind") != HEX) for r in range(len(ROLES))]
+    furthest = [F.max(F.when(c, F.col("end"))).over(so_far) for c in completing]
     beside = [
-        F.coalesce(F.max(F.when(F.col("role") == r, F.col("end"))).over(so_far) >= F.col("start") - reach, F.lit(False))
-        | F.coalesce(F.min(F.when(F.col("role") == r, F.col("start"))).over(from_here) <= F.col("end") + reach, F.lit(False))
-        for r in range(len(ROLES))
+        F.coalesce(end >= F.col("start") - reach, F.lit(False))
+        | F.coalesce(F.min(F.when(c, F.col("start"))).over(from_here) <= F.col("end") + reach, F.lit(False))
+        for c, end in zip(completing, furthest, strict=True)
     ]
     # A secret completes an identifier or an endpoint; either of those completes a secret.
     complete = F.when(F.col("role") == 0, beside[1] | beside[2]).otherwise(beside[0])
     weak = F.element_at(F.array(*[F.lit(k.weak) for k in KINDS]), F.col("kind") + 1)
-    return parts.withColumn("role", role).withColumn("complete", complete).filter(~weak | F.col("complete")).drop("role", "complete")
+    spared = (F.col("kind") == HEX) & F.coalesce(furthest[ROLES.index("endpoint")] >= F.col("end"), F.lit(False)) & F.lit(spare_links)
+    reported = parts.withColumn("role", role).withColumns({"complete": complete, "spared": spared})
+    return reported.filter((~weak | F.col("complete")) & ~F.col("spared")).drop("role", "complete", "spared")
 
 
-def secret_spans(docs: DataFrame, reach: int = REACH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def secret_spans(
+    docs: DataFrame, reach: int = REACH, id_col: str = "doc_id", text_col: str = "text", spare_links: bool = False
+) -> DataFrame:
     """``key, spans`` for the rows of ``docs`` that hold secrets, once for each different ``row_key``.
 
     ``spans`` is an array of ``start, kind, end`` in text order, in characters
@@ -115,13 +126,16 @@ def secret_spans(docs: DataFrame, reach: int = REACH, id_col: str = "doc_id", te
     """
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     spans = F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans")
-    return linked(found_parts(rows), reach).groupBy("key").agg(spans)
+    return linked(found_parts(rows), reach, spare_links).groupBy("key").agg(spans)
 
 
 def redacted(docs: DataFrame, reach: int = REACH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with each stretch of secrets replaced by ``[SECRET]``; rows and columns stay as they are."""
+    """``docs`` with each stretch of secrets replaced by ``[SECRET]``; rows and columns stay as they are.
+
+    Links that hold a hexadecimal string stay whole.  NULL and empty texts stay, too.
+    """
     key = "_secret_row_key"
-    found = secret_spans(docs, reach, id_col, text_col)
+    found = secret_spans(docs, reach, id_col, text_col, spare_links=True)
     # Overlapping spans merge: a span opens a stretch if it starts after all ends before it.
     order = Window.partitionBy("key").orderBy("s.start", "s.end")
     parts = found.select("key", F.explode("spans").alias("s")).withColumn(
