@@ -6,12 +6,16 @@ substrings that the automaton knows.  Each phrase costs about the logarithm of
 the known text's length in bits, so phrases times that, per character, is the
 cross-entropy of the text against the language, and the least one wins.
 
-Parsing advances many pieces of text at once, one character per step, through
-a table of the automaton's transitions.
+Parsing advances many pieces of text at once, one character per step.  Each
+piece is entered a little before its start, by when the parse has nearly always met that of the
+text from its beginning.  Where it hasn't, the piece is parsed again from
+where the one before it ended, so pieces never change the phrases of a text.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,13 +23,14 @@ from pyspark.sql import functions as F
 
 from shelfscan.llm.tables import slices
 
-# Labelled text learned per language: at most so many documents, and so many characters of each.
+# Labelled text learned per language: at most so many documents, and of each at most
+# so many passages of so many characters, spread evenly over the whole text.
 SAMPLE_DOCS = 64
-SAMPLE_CHARS = 600
-# Different characters that the automata know; rarer ones match nothing.
-ALPHABET = 63
-# Texts are parsed in pieces of this length; a phrase ends where a piece does.
-PIECE = 256
+PASSAGES = 6
+PASSAGE_CHARS = 100
+# Characters parsed in one piece, and those before it that lead into it.
+PIECE = 1024
+LEAD = 64
 UNKNOWN = "und"
 
 
@@ -43,8 +48,24 @@ def fold(text: str, letters: np.ndarray) -> np.ndarray:
     return np.where(is_letter, points, 32)[keep]
 
 
-def suffix_automaton(codes: list[int]) -> np.ndarray:
-    """Transitions ``[state, code]`` of the automaton of all substrings of ``codes``; -1 where there is none."""
+class Automaton(NamedTuple):
+    """Transitions of a suffix automaton, packed: that of a state by a code stands at ``base[state] + code``.
+
+    ``owner`` there names the state it belongs to, and ``target`` the state it leads to.
+    """
+
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+
+    def step(self, state, code):
+        """The next state, or -1 where none is known."""
+        at = self.base[state] + code
+        return np.where(self.owner[at] == state, self.target[at], -1)
+
+
+def substring_states(codes: list[int]) -> list[dict[int, int]]:
+    """Transitions of each state of the automaton of all substrings of ``codes``; state 0 is the start."""
     following, link, length, last = [{}], [-1], [0], 0
     for code in codes:
         new = len(following)
@@ -69,14 +90,39 @@ def suffix_automaton(codes: list[int]) -> np.ndarray:
                 target = copy
             link[new] = target
         last = new
-    table = np.full((len(following), ALPHABET + 1), -1, np.int32)
-    for state, moves in enumerate(following):
-        table[state, list(moves)] = list(moves.values())
-    return table
+    return following
+
+
+def suffix_automaton(codes: list[int], alphabet: int) -> Automaton:
+    """The packed automaton of ``codes``, each below ``alphabet``; it can be asked for codes up to ``alphabet``."""
+    states = substring_states(codes)
+    owner = [-1] * (alphabet + 1)
+    target = [-1] * (alphabet + 1)
+    base = np.zeros(len(states), np.int32)
+    # States with several moves go first, past gaps that seldom fit them; those with one move fill the gaps.
+    branching = [s for s, moves in enumerate(states) if len(moves) > 1]
+    single = [s for s, moves in enumerate(states) if len(moves) == 1]
+    for group, patience in ((sorted(branching, key=lambda s: -len(states[s])), 50), (single, 0)):
+        begin = alphabet
+        for state in group:
+            moves = states[state]
+            least = min(moves)
+            at = begin
+            while any(at + code - least < len(owner) and owner[at + code - least] >= 0 for code in moves):
+                at += 1
+            begin = max(begin, at - patience)
+            missing = at - least + alphabet + 1 - len(owner)
+            owner += [-1] * missing
+            target += [-1] * missing
+            base[state] = at - least
+            for code, following in moves.items():
+                owner[at - least + code] = state
+                target[at - least + code] = following
+    return Automaton(base, np.array(owner, np.int32), np.array(target, np.int32))
 
 
 class LanguageModel:
-    """One automaton per language over a shared alphabet."""
+    """One automaton per language; all characters of the labelled texts have a code."""
 
     def __init__(self, samples: dict[str, list[str]]) -> None:
         letters = letter_table()
@@ -85,34 +131,78 @@ class LanguageModel:
             for lang, texts in samples.items()
         }
         folded = {lang: points for lang, points in sorted(folded.items()) if len(points)}
-        points, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *folded.values()]), return_counts=True)
-        self.alphabet = points[np.argsort(-counts, kind="stable")][:ALPHABET]
+        self.alphabet = np.unique(np.concatenate([np.zeros(0, np.uint32), *folded.values()]))
         codes = self.codes()
         self.languages = list(folded)
-        self.tables = [suffix_automaton(codes[points].tolist()) for points in folded.values()]
+        self.automata = [suffix_automaton(codes[points].tolist(), len(self.alphabet)) for points in folded.values()]
         self.bits = np.array([np.log2(len(points) + 1) for points in folded.values()])
 
     def codes(self) -> np.ndarray:
-        """Code of each code point; ``ALPHABET`` for those that match nothing."""
-        codes = np.full(0x110000, ALPHABET, np.uint8)
+        """Code of each code point; characters that no language knows share the last one."""
+        codes = np.full(0x110000, len(self.alphabet), np.int32)
         codes[self.alphabet] = np.arange(len(self.alphabet))
         return codes
 
 
-def phrases(pieces: np.ndarray, lengths: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Number of longest known phrases that each piece (column of codes) parses into; pieces longest first."""
-    flat, width = table.ravel(), table.shape[1]
-    first = np.maximum(table[0], 0)  # an unknown character is a phrase of its own
-    state = np.zeros(pieces.shape[1], np.int32)
-    count = np.zeros(pieces.shape[1], np.int32)
-    for step in range(int(lengths.max(initial=0))):
-        live = int(np.searchsorted(-lengths, -step))
-        code = pieces[step, :live]
-        onward = flat[state[:live] * width + code]
-        ended = onward < 0
-        count[:live] += ended | (state[:live] == 0)
-        state[:live] = np.where(ended, first[code], onward)
-    return count
+def advance(known: Automaton, first: np.ndarray, state: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The state after one more character, and whether it starts a phrase."""
+    onward = known.step(state, code)
+    ended = onward < 0
+    return np.where(ended, first[code], onward), ended | (state == 0)
+
+
+class Pieces:
+    """Texts, given as codes, cut into pieces that are parsed side by side."""
+
+    def __init__(self, texts: list[np.ndarray], piece: int = PIECE, lead: int = LEAD) -> None:
+        sizes = np.array([len(t) for t in texts])
+        counts = -(-sizes // piece)
+        self.texts = len(texts)
+        self.owner = np.repeat(np.arange(len(texts)), counts)
+        start = (np.arange(len(self.owner)) - (np.cumsum(counts) - counts)[self.owner]) * piece
+        self.follows = start > 0  # another piece of the same text
+        self.lead = min(lead, piece)
+        length = np.minimum(piece, sizes[self.owner] - start) + self.lead * self.follows
+        self.order = np.argsort(-length, kind="stable")
+        self.length = length[self.order]
+        self.codes = np.zeros((int(length.max(initial=0)), len(self.owner)), np.int32)
+        for column, at in enumerate(self.order):
+            begin = start[at] - self.lead * self.follows[at]
+            self.codes[: length[at], column] = texts[self.owner[at]][begin : begin + length[at]]
+
+    def phrases(self, known: Automaton, alphabet: int) -> np.ndarray:
+        """Number of longest known phrases that each text parses into; an unknown character is one of its own."""
+        first = np.maximum(known.step(0, np.arange(alphabet + 1)), 0)
+        n = len(self.owner)
+        state, count = np.zeros(n, np.int32), np.zeros(n, np.int32)
+        entry = np.zeros(n, np.int32)
+        follows = self.follows[self.order]
+        for step, codes in enumerate(self.codes):
+            if step == self.lead:
+                entry = np.where(follows, state, 0)
+                count[follows] = 0
+            live = int(np.searchsorted(-self.length, -step))
+            state[:live], starts = advance(known, first, state[:live], codes[:live])
+            count[:live] += starts
+        back = np.argsort(self.order)
+        state, count, entry = state[back], count[back], entry[back]
+        for at in np.flatnonzero(self.follows[1:] & (entry[1:] != state[:-1])) + 1:
+            while at < n and self.follows[at] and entry[at] != state[at - 1]:
+                entry[at] = state[at - 1]
+                state[at], count[at] = self._again(known, first, int(entry[at]), int(back[at]))
+                at += 1
+        return np.bincount(self.owner, count, self.texts)
+
+    def _again(self, known: Automaton, first: np.ndarray, state: int, column: int) -> tuple[int, int]:
+        """State after one piece entered in ``state``, and the phrases that start in it."""
+        base, owner, target = map(memoryview, known)
+        count = 0
+        for code in self.codes[self.lead : self.length[column], column].tolist():
+            at = base[state] + code
+            ended = owner[at] != state
+            count += ended or state == 0
+            state = int(first[code]) if ended else target[at]
+        return state, count
 
 
 def identify(model: LanguageModel, texts: list[str | None], letters: np.ndarray, codes: np.ndarray) -> list[tuple[str, float]]:
@@ -121,17 +211,8 @@ def identify(model: LanguageModel, texts: list[str | None], letters: np.ndarray,
     sizes = np.array([len(x) for x in folded])
     if not model.languages or not sizes.sum():
         return [(UNKNOWN, 0.0)] * len(texts)
-    n_pieces = -(-sizes // PIECE)
-    owner = np.repeat(np.arange(len(texts)), n_pieces)
-    padded = np.zeros((len(owner), PIECE), np.uint8)
-    first = np.cumsum(n_pieces) - n_pieces
-    for at, points in zip(first, folded, strict=True):
-        padded.reshape(-1)[at * PIECE : at * PIECE + len(points)] = codes[points]
-    lengths = np.minimum(PIECE, sizes[owner] - (np.arange(len(owner)) - first[owner]) * PIECE)
-    order = np.argsort(-lengths, kind="stable")
-    pieces = np.ascontiguousarray(padded[order].T)
-    costs = np.stack([np.bincount(owner[order], phrases(pieces, lengths[order], t), len(texts)) for t in model.tables], axis=1)
-    costs = costs * model.bits
+    pieces = Pieces([codes[points] for points in folded])
+    costs = np.stack([pieces.phrases(known, len(model.alphabet)) for known in model.automata], axis=1) * model.bits
     best = costs.argmin(axis=1)
     least = costs[np.arange(len(texts)), best]
     # Each language's chance if a text costs that many bits, tempered by length: 2 ** (bits saved per phrase).
@@ -140,14 +221,22 @@ def identify(model: LanguageModel, texts: list[str | None], letters: np.ndarray,
     return [(model.languages[b], float(s)) if size else (UNKNOWN, 0.0) for b, s, size in zip(best, score, sizes, strict=True)]
 
 
+def passages(text: Column) -> Column:
+    """The whole text if it is short, else ``PASSAGES`` stretches of it from its start to its end."""
+    spare = (F.length(text) - PASSAGE_CHARS) / (PASSAGES - 1)
+    drawn = [F.substring(text, F.floor(spare * n).cast("int") + 1, F.lit(PASSAGE_CHARS)) for n in range(PASSAGES)]
+    return F.when(F.length(text) <= PASSAGES * PASSAGE_CHARS, text).otherwise(F.concat_ws(" ", *drawn))
+
+
 def learn(labelled: DataFrame, lang_col: str, id_col: str, text_col: str) -> LanguageModel:
     """Fit on at most ``SAMPLE_DOCS`` documents per language, the first by a hash of their ids."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     sample = (
-        labelled.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+        labelled.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .filter("lang IS NOT NULL AND text IS NOT NULL")
         .withColumn("rank", rank)
         .filter(F.col("rank") <= SAMPLE_DOCS)
+        .select("lang", "rank", passages(F.col("text")).alias("text"))
         .orderBy("lang", "rank")
         .collect()
     )
@@ -165,11 +254,11 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     alphabetical order.  Other columns of ``docs`` are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.tables, model.bits, model.alphabet))
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.automata, model.bits, model.alphabet))
 
     def label(batches):
         known = LanguageModel.__new__(LanguageModel)
-        known.languages, known.tables, known.bits, known.alphabet = shared.value
+        known.languages, known.automata, known.bits, known.alphabet = shared.value
         letters, codes = letter_table(), known.codes()
         for batch in slices(batches):
             langs, scores = zip(*identify(known, batch.column("text").to_pylist(), letters, codes), strict=True)
