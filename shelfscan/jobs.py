@@ -9,10 +9,12 @@ unless a target is given.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.functions.decimals import DECIMAL_TEXT_PATTERN
-from shelfscan.plans import approx, audits, clusters, history, models, quality, receipts, recommend, reports, restated, similar, spans, tables, users
+from shelfscan.plans import approx, audits, clusters, history, models, quality, receipts, recommend, reports, restated, sharing, similar, spans, tables, users
 from shelfscan.session import scratch_path
 from shelfscan.sources import buckets, clustered, erasure, exports, storage, upkeep
 
@@ -474,3 +476,15 @@ def match_similar_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_product_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar.similar_product_accuracy(tables.build_items(_docs(spark, base_dir)))
+
+
+# Data for partners.
+
+
+def share_purchases_with_companies(spark: SparkSession, base_dir: str, secret: str | None = None, target: str | None = None) -> DataFrame:
+    """Store an extract of purchases for each company under ``target``, and return all of them.
+
+    Give the same ``secret`` each time for the same buyers; without one, this run makes its own.
+    """
+    rows = sharing.company_purchases(_docs(spark, base_dir), exports.brand_docs(spark, base_dir), secret or secrets.token_hex(32))
+    return sharing.write_extracts(spark, rows, target or scratch_path(spark, "tables"))
