@@ -62,6 +62,15 @@ def read(spark: SparkSession, target: str, name: str) -> DataFrame:
     return _read(spark, list(found[0].values()), found[1])
 
 
+def read_touched(spark: SparkSession, target: str, name: str, changes: DataFrame, bucket: Column) -> DataFrame:
+    """The rows of those buckets that a merge of ``changes`` would rewrite."""
+    found = _manifest(spark, target, name)
+    if found is None:
+        raise ValueError(f"no table {name} in buckets under {target}")
+    touched = {r[BUCKET] for r in changes.select(bucket.alias(BUCKET)).distinct().collect()}
+    return _read(spark, [path for b, path in found[0].items() if b in touched], found[1])
+
+
 def merge(
     spark: SparkSession,
     target: str,

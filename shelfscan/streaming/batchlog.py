@@ -34,6 +34,10 @@ class BatchLog:
         """Store ``df`` as the entries of ``batch_id`` (replacing a partial earlier attempt)."""
         df.write.mode("overwrite").parquet(f"{self._path(name)}/batch_id={int(batch_id)}")
 
+    def holds(self, name: str, batch_id: int) -> bool:
+        """Whether the entries of ``batch_id`` are complete."""
+        return self._exists(f"{name}/batch_id={int(batch_id)}/_SUCCESS")
+
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Entries of ``name`` (with their ``batch_id``), optionally only those of batches before ``before``."""
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])

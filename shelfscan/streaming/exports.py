@@ -61,6 +61,11 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def start_batches(stream: DataFrame, process, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Call ``process(docs, batch_id)`` for each micro-batch."""
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
 # Receipts table.
 
 
@@ -525,6 +530,7 @@ def late_receipts_from_docs(docs: DataFrame, delay_days: float = 7) -> DataFrame
 
 __all__ = [
     "export_stream",
+    "start_batches",
     "start_build_receipts",
     "read_build_receipts",
     "start_receipt_upserts",
