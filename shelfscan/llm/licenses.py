@@ -4,7 +4,9 @@ Each known notice is indexed by the few of its words that are rarest in the
 corpus, with their places in the notice.  Every indexed word of a document is
 looked up; where several stand at the distances
 that a notice gives them, that notice is a candidate, and it is accepted if its
-mandatory key phrase stands in its place.  Plain licence names count wherever
+mandatory key phrase stands in its place.  Where key phrases overlap, the first one
+wins, so that a lesser or Affero licence isn't taken for the general one that its name ends in.  Notices that
+open a full licence text are indexed like those that refer to it.  Plain licence names count wherever
 they stand.  The index has a fixed size, so it is broadcast and no document text is shuffled.
 """
 
@@ -13,7 +15,7 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscan.llm.decontamination import words_of
@@ -30,18 +32,25 @@ class Notice(NamedTuple):
 
 NOTICES = (
     Notice("agpl-3.0", "under the terms of the GNU Affero General Public License version 3", "affero general public license"),
+    Notice("agpl-3.0", "GNU Affero General Public License Version 3, 19 November 2007", "affero general public license"),
+    Notice("apache-2.0", "Apache License Version 2.0, January 2004", "apache license version 2"),
     Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license version 2"),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "source and binary forms"),
     Notice("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution 4"),
     Notice("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "cc by nc 4"),
     Notice("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", "cc by sa 4"),
     Notice("gpl-2.0", "licensed under the GNU General Public License, version 2", "general public license version 2"),
+    Notice("gpl-2.0", "GNU General Public License Version 2, June 1991", "general public license version 2"),
+    Notice("gpl-3.0", "GNU General Public License Version 3, 29 June 2007", "general public license version 3"),
     Notice("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "general public license version 3"),
     Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose", "use copy modify and or distribute"),
     Notice("lgpl", "under the terms of the GNU Lesser General Public License", "lesser general public license"),
+    Notice("lgpl", "GNU Lesser General Public License Version 2.1, February 1999", "lesser general public license"),
+    Notice("lgpl", "GNU Lesser General Public License Version 3, 29 June 2007", "lesser general public license"),
     Notice("mit", "Released under the MIT License", "mit license"),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy", "hereby granted free of charge"),
     Notice("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license v 2"),
+    Notice("mpl-2.0", "Mozilla Public License Version 2.0", "mozilla public license version 2"),
     Notice("unlicense", "This is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
 # Licence names that count by themselves.
@@ -103,7 +112,7 @@ def licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     places = stored(
         words.select("key", "words", F.posexplode("words").alias("at", "word"))
         .join(F.broadcast(index), "word")
-        .select("key", "word", "notice", "label", "indexed", start.alias("start"), F.coalesce(in_place, F.lit(False)).alias("verified")),
+        .select("key", "word", "notice", "label", "indexed", start.alias("start"), key_start.alias("key_start"), key_length.alias("key_length"), F.coalesce(in_place, F.lit(False)).alias("verified")),
         "licence-places",
     ).distinct()
     name_places = places.filter("notice < 0 AND verified").groupBy("key").agg(
@@ -112,12 +121,16 @@ def licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.max("start").alias("last_word"),
         F.sort_array(F.collect_set("label")).alias("names"),
     )
+    # One row for each notice and place where it stands in a document.
+    earlier = Window.partitionBy("key").orderBy("key_start").rangeBetween(Window.unboundedPreceding, -1)
     notices = (
         places.filter("notice >= 0")
-        .groupBy("key", "notice", "label", "start", "indexed")
+        .groupBy("key", "notice", "label", "start", "key_start", "key_length", "indexed")
         .agg(F.count(F.lit(1)).alias("n"), F.max("verified").alias("verified"))
         .withColumn("share", F.col("n") / F.col("indexed"))
         .filter(F.col("verified") & (F.col("share") >= IN_PLACE))
+        .withColumn("taken", F.max(F.col("key_start") + F.col("key_length")).over(earlier))
+        .filter("taken IS NULL OR taken <= key_start")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("label")).alias("notices"), F.max("share").alias("share"))
     )

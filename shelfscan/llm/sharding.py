@@ -2,8 +2,9 @@
 
 Groups are taken from the largest to the smallest, and each enters the shard
 with the least room that still holds it.  The packing needs only how many groups there
-are of each size, so that is all the driver receives: sizes above ``EXACT_SIZES`` are
-rounded up by at most 1/``EXACT_SIZES``, which bounds the number of different
+are of each size, so that is all the driver receives.  Large groups, of which a shard holds at most
+``LARGE_PER_SHARD``, keep their exact sizes; among the others, sizes above ``EXACT_SIZES`` are
+rounded up by at most 1/``EXACT_SIZES``.  This bounds the number of different
 sizes whatever the table holds.  Groups of one size are interchangeable; the plan gives
 each shard a range of them, and Spark numbers them and looks up the ranges.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfscan.llm.tables import numbered, stored
 
 EXACT_SIZES = 2048
+LARGE_PER_SHARD = 64
 # Balancing stops when the shard capacity is within this share of the least that works.
 TOLERANCE = 1e-4
 
@@ -126,10 +128,10 @@ def balanced(sizes: list[tuple[int, int]], shards: int) -> list[Run]:
     return alone + [r._replace(first=r.first + (d := shift.get(r.size_class, 0)), last=r.last + d) for r in runs]
 
 
-def size_class(size: Column) -> Column:
-    """``size`` itself up to ``EXACT_SIZES``, else rounded up to that many steps per power of two."""
+def size_class(size: Column, large: int) -> Column:
+    """``size`` itself up to ``EXACT_SIZES`` and from ``large`` on, else rounded up to that many steps per power of two."""
     step = F.greatest(F.lit(1), F.pow(F.lit(2), F.floor(F.log2(size / EXACT_SIZES)))).cast("long")
-    return (F.ceil(size / step) * step).cast("long")
+    return F.when(size >= large, size).otherwise(F.ceil(size / step) * step).cast("long")
 
 
 def shard_documents(
@@ -160,7 +162,8 @@ def shard_documents(
         ),
         "shard-rows",
     )
-    groups = rows.groupBy("text_key").agg(size_class(F.sum("size")).alias("size_class"))
+    shard_bytes = capacity or (rows.agg(F.sum("size")).first()[0] or 0) // shards
+    groups = rows.groupBy("text_key").agg(size_class(F.sum("size"), shard_bytes // LARGE_PER_SHARD).alias("size_class"))
     ranked = stored(numbered(groups, ["size_class"], ["text_key"], "rank"), "shard-groups")
     sizes = [tuple(r) for r in ranked.groupBy("size_class").count().collect()]
     runs = balanced(sizes, shards) if shards else best_fit_decreasing(sizes, capacity)[0]

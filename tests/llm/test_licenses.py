@@ -39,6 +39,18 @@ def test_all_notices_of_one_text_are_found(spark):
     assert found.notices == sorted({notice.label for notice in NOTICES})
 
 
+def test_lesser_and_affero_licences_are_not_the_general_one(spark):
+    rows = [
+        (1, "under the terms of the GNU Lesser General Public License version 2.1 or later"),
+        (2, "under the terms of the GNU Affero General Public License version 3"),
+        (3, "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"),
+        (4, "licensed under the GNU General Public License, version 2"),
+        (5, "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/"),
+    ]
+    found = {r.doc_id: r.notices for r in licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: ["lgpl"], 2: ["agpl-3.0"], 3: ["lgpl"], 4: ["gpl-2.0"], 5: ["apache-2.0"]}
+
+
 def test_odd_rows(odd, empty):
     found = licenses(odd).collect()
     assert len(found) == len(ODD_ROWS)

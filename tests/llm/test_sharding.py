@@ -60,3 +60,9 @@ def test_odd_rows(odd, empty):
         assert shard_documents(empty, **plan).count() == 0
     with pytest.raises(ValueError, match="either"):
         shard_documents(odd)
+
+
+def test_large_groups_keep_their_exact_size(spark):
+    rows = [(1, "a" * 500_001 + "b"), (2, "c" * 499_996)]
+    placed = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), capacity=1_000_000)
+    assert {r.shard for r in placed.collect()} == {0}
