@@ -22,16 +22,10 @@ from shelfscan.plans.receipts import scan_month
 EXPORT_FIELDS = ("export_batch", "exported_at")
 
 
-def _gaps(level: str, field: Column, total: Column, missing: Column, empty: Column) -> Column:
-    longs = [c.cast("long").alias(n) for n, c in (("total", total), ("missing", missing), ("empty", empty))]
-    return F.struct(F.lit(level).alias("level"), field.alias("field"), *longs)
-
-
-def _header_gaps(docs: DataFrame, field: str) -> Column:
-    value = F.col(f"`{field}`")
-    kind = docs.schema[field].dataType.typeName()
+def _is_empty(docs: DataFrame, field: str) -> Column:
+    value, kind = F.col(f"`{field}`"), docs.schema[field].dataType.typeName()
     empty = F.size(value) == 0 if kind == "array" else value == "" if kind == "string" else F.lit(False)
-    return _gaps("receipt", F.lit(field), F.lit(1), value.isNull(), F.coalesce(empty, F.lit(False)))
+    return F.coalesce(empty, F.lit(False))
 
 
 def field_completeness(docs: DataFrame) -> DataFrame:
@@ -41,23 +35,45 @@ def field_completeness(docs: DataFrame) -> DataFrame:
     lists.  Every field has its row in each month, also where it is never
     filled; a month without lines has none for line fields.
     """
-    headers = F.array(*[_header_gaps(docs, c) for c in docs.columns if c not in EXPORT_FIELDS])
+    headers = [c for c in docs.columns if c not in EXPORT_FIELDS]
     lines = F.transform(F.coalesce(F.col(LINES), F.array().cast("array<string>")), lambda x: F.from_json(x, "map<string,string>"))
+    fields = F.array(*[F.lit(f) for f in ITEM_FIELDS])
 
-    def line_gaps(field: Column) -> Column:
-        values = F.transform("lines", lambda line: line[field])
-        missing = F.size(F.filter(values, lambda v: v.isNull()))
-        return _gaps("line", field, F.size("lines"), missing, F.size(F.filter(values, lambda v: v == "")))
+    def in_lines(is_gap) -> Column:
+        return F.transform(fields, lambda field: F.size(F.filter("lines", lambda line: is_gap(line[field]))))
 
-    fields = F.array(*[F.lit(f) for f in ITEM_FIELDS])
-    figures = docs.select("_id", "modifyDate", "exported_at", "dateScanned", headers.alias("headers"), lines.alias("lines")).select(
-        "_id", "modifyDate", "exported_at", "dateScanned", F.concat("headers", F.transform(fields, line_gaps)).alias("gaps")
+    # Choosing versions shuffles two short lists of numbers per document; fields are told by their place in them.
+    figures = docs.select(
+        "_id",
+        "modifyDate",
+        "exported_at",
+        "dateScanned",
+        lines.alias("lines"),
+        F.array(*[F.col(f"`{c}`").isNull().cast("int") for c in headers]).alias("missing"),
+        F.array(*[_is_empty(docs, c).cast("int") for c in headers]).alias("empty"),
+    ).select(
+        "_id",
+        "modifyDate",
+        "exported_at",
+        "dateScanned",
+        F.size("lines").alias("n_lines"),
+        F.concat("missing", in_lines(lambda v: v.isNull())).alias("missing"),
+        F.concat("empty", in_lines(lambda v: v == "")).alias("empty"),
     )
+    of_line = F.col("place") >= len(headers)
     return (
         current_documents(figures)
-        .select(scan_month(F.col("dateScanned")).alias("scan_month"), F.inline("gaps"))
-        .groupBy("level", "field", "scan_month")
-        .agg(*[F.sum(c).alias(c) for c in ("total", "missing", "empty")])
+        .select(scan_month(F.col("dateScanned")).alias("scan_month"), "n_lines", F.posexplode(F.arrays_zip("missing", "empty")).alias("place", "gaps"))
+        .groupBy("place", "scan_month")
+        .agg(F.sum(F.when(of_line, F.col("n_lines")).otherwise(1)).alias("total"), *[F.sum(f"gaps.{c}").alias(c) for c in ("missing", "empty")])
+        .select(
+            F.when(of_line, "line").otherwise("receipt").alias("level"),
+            F.get(F.array(*[F.lit(f) for f in (*headers, *ITEM_FIELDS)]), F.col("place")).alias("field"),
+            "scan_month",
+            "total",
+            "missing",
+            "empty",
+        )
         .filter("total > 0")
         .withColumn("filled_share", (F.col("total") - F.col("missing") - F.col("empty")) / F.col("total"))
     )
