@@ -22,22 +22,30 @@ GRAM = 3
 
 
 def grams(text: Column) -> Column:
-    """Distinct substrings of three characters; a shorter text is its own only one."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - GRAM + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(GRAM))))
+    """Distinct substrings of three characters, each as one number; a shorter text is its own only one.
+
+    21 bits hold any character's code point plus one, so different substrings have different numbers.
+    """
+    points = F.transform(F.split(text, ""), lambda c: F.ascii(c).cast("long") + 1)
+    following = [F.slice(points, F.lit(i + 1), F.length(text)) for i in range(GRAM)]
+    numbers = following[0]
+    for later in following[1:]:
+        numbers = F.zip_with(numbers, later, lambda n, c: F.shiftleft(n, 21) + F.coalesce(c, F.lit(0)))
+    return F.array_distinct(F.slice(numbers, F.lit(1), F.greatest(F.length(text) - GRAM + 1, F.lit(1))))
 
 
 def rare_grams(described: DataFrame, min_similarity: float) -> DataFrame:
-    """``side, description, size, gram``: of each text so many of its rarest substrings that a similar text has one of them, too."""
-    each = described.select("side", "description", F.explode(grams(F.col("description"))).alias("gram"))
+    """``side, id, grams, at, gram``: of each text so many of its rarest substrings that a similar text has one of them, too.
+
+    ``grams`` are all of the text's substrings, rarest first, and ``at`` is the place of ``gram`` among them, from 0.
+    """
+    each = described.select("side", "id", F.explode(grams(F.col("description"))).alias("gram"))
     counts = each.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    ordered = each.join(counts, "gram").groupBy("side", "description").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("all"))
-    size = F.size("all")
+    ordered = each.join(counts, "gram").groupBy("side", "id").agg(F.sort_array(F.collect_list(F.struct("n", "gram")))["gram"].alias("grams"))
+    size = F.size("grams")
     # Similar texts share at least this part of the text; a little less guards against rounding.
     shared = F.ceil(size * F.lit(min_similarity) - 1e-9).cast("int")
-    return ordered.select("side", "description", size.alias("size"), F.explode(F.slice("all", 1, size - shared + 1)).alias("g")).select(
-        "side", "description", "size", F.col("g.gram").alias("gram")
-    )
+    return ordered.select("side", "id", "grams", F.posexplode(F.slice("grams", 1, size - shared + 1)).alias("at", "gram"))
 
 
 def most_similar(wanted: DataFrame, products: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -46,20 +54,29 @@ def most_similar(wanted: DataFrame, products: DataFrame, min_similarity: float =
     Descriptions without a product of at least ``min_similarity`` have no row;
     among equally similar products the least barcode counts.
     """
-    spark, scratch = wanted.sparkSession, scratch_path(wanted.sparkSession, "similar")
-    # Both are read several times.
-    wanted = replace_table(spark, wanted.select("description").distinct(), scratch, "wanted")
-    known = replace_table(spark, products.groupBy("description").agg(F.min("barcode").alias("barcode")), scratch, "known")
-    sides = [t.select(F.lit(i).alias("side"), "description") for i, t in enumerate((wanted, known))]
-    rare = rare_grams(sides[0].unionAll(sides[1]), min_similarity)
-    left, right = (rare.filter(F.col("side") == i).select("gram", F.col("description").alias(n), F.col("size").alias(f"{n}_size")) for i, n in enumerate(("a", "b")))
-    close = F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * min_similarity - 1e-9
-    pairs = left.join(right, "gram").filter(close).select("a", "b").distinct()
-    both, either = F.size(F.array_intersect(grams(F.col("a")), grams(F.col("b")))), F.size(F.array_union(grams(F.col("a")), grams(F.col("b"))))
-    scored = pairs.withColumn("similarity", both / either).filter(F.col("similarity") >= min_similarity)
-    products = scored.join(known.withColumnRenamed("description", "b"), "b")
-    best = products.groupBy("a").agg(F.min(F.struct((-F.col("similarity")).alias("apart"), "barcode")).alias("best"))
-    return best.select(F.col("a").alias("description"), F.col("best.barcode").alias("barcode"), (-F.col("best.apart")).alias("similarity"))
+    spark = wanted.sparkSession
+    sides = (
+        wanted.select(F.lit("a").alias("side"), "description", F.lit(None).cast("string").alias("barcode")).distinct(),
+        products.groupBy(F.lit("b").alias("side"), "description").agg(F.min("barcode").alias("barcode")),
+    )
+    # Stored, so that each text keeps its number; long texts then stay out of the shuffles.
+    texts = replace_table(spark, sides[0].unionAll(sides[1]).withColumn("id", F.monotonically_increasing_id()), scratch_path(spark, "similar"), "texts")
+    rare = rare_grams(texts.select("side", "id", "description"), min_similarity)
+    # Few rows make many pairs here, so the number of tasks must not follow from the size of the rows.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (
+        rare.filter(F.col("side") == s).select("gram", *[F.col(c).alias(f"{s}_{c}") for c in ("id", "grams", "at")]).repartition(tasks, "gram") for s in "ab"
+    )
+    # Of the first substring that two similar texts share, enough others must follow in both.
+    sizes = F.size("a_grams") + F.size("b_grams")
+    rest = F.least(F.size("a_grams") - F.col("a_at"), F.size("b_grams") - F.col("b_at"))
+    close = rest >= sizes * (min_similarity / (1 + min_similarity)) - 1e-9
+    pairs = left.join(right, "gram").filter(close)
+    scored = pairs.select("a_id", "b_id", sizes.alias("sizes"), F.size(F.array_intersect("a_grams", "b_grams")).alias("both"))
+    similar = scored.withColumn("similarity", F.col("both") / (F.col("sizes") - F.col("both"))).filter(F.col("similarity") >= min_similarity)
+    carried = similar.join(texts.select(F.col("id").alias("b_id"), "barcode"), "b_id")
+    best = carried.groupBy(F.col("a_id").alias("id")).agg(F.min(F.struct((-F.col("similarity")).alias("apart"), "barcode")).alias("best"))
+    return best.join(texts.select("id", "description"), "id").select("description", F.col("best.barcode").alias("barcode"), (-F.col("best.apart")).alias("similarity"))
 
 
 def _informative(table: DataFrame) -> DataFrame:
@@ -74,9 +91,12 @@ def match_similar_products(docs: DataFrame, items: DataFrame, min_similarity: fl
     Lines of the same description, apart from case, spacing and Unicode form,
     are one row; ``lines`` counts them.
     """
+    spark, scratch = docs.sparkSession, scratch_path(docs.sparkSession, "similar")
+    # Both are read several times.
+    items = replace_table(spark, items.filter("barcode <> ''").select("barcode", "description").distinct(), scratch, "products")
     open_lines = _informative(recover_missing_barcodes(docs, items).filter("candidates = 0").select("description"))
-    wanted = open_lines.groupBy("description").agg(F.count(F.lit(1)).alias("lines"))
-    found = most_similar(wanted, _informative(items.filter("barcode <> ''").select("barcode", "description")), min_similarity)
+    wanted = replace_table(spark, open_lines.groupBy("description").agg(F.count(F.lit(1)).alias("lines")), scratch, "wanted")
+    found = most_similar(wanted, _informative(items), min_similarity)
     return wanted.join(found, "description").select("description", "lines", "barcode", "similarity")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,11 @@ def test_accuracy_on_hidden_barcodes(spark):
         rows += [(str(i), name), (str(i), name + "s")]
     r = similar.similar_product_accuracy(spark.createDataFrame(rows, "barcode string, description string")).first()
     assert r.hidden > 40 and r.precision > 0.9 and r.recall > 0.6
+
+
+def test_substrings_of_a_long_description(spark):
+    """Each character of a made-up text is visited a fixed number of times, so half a million take no minutes."""
+    text = "".join(random.Random(4).choices("abc🙂é ", k=500_000)) + "x"
+    start = time.monotonic()
+    found = spark.createDataFrame([(text,)], "t string").select(F.size(similar.grams(F.col("t")))).first()[0]
+    assert found == len(grams(text)) and time.monotonic() - start < 30
