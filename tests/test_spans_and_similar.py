@@ -105,3 +105,11 @@ def test_substrings_of_a_long_description(spark):
     start = time.monotonic()
     found = spark.createDataFrame([(text,)], "t string").select(F.size(similar.grams(F.col("t")))).first()[0]
     assert found == len(grams(text)) and time.monotonic() - start < 30
+
+
+def test_accuracy_among_long_descriptions(spark):
+    """Made-up products whose long descriptions differ by one word: none is taken apart once for every other."""
+    rows = [(str(i), "corn chips with sea salt " * 800 + f"no{i}") for i in range(60)]
+    start = time.monotonic()
+    r = similar.similar_product_accuracy(spark.createDataFrame(rows, "barcode string, description string")).first()
+    assert r.hidden == r.proposed > 5 and r.right == 0 and time.monotonic() - start < 60
