@@ -79,21 +79,25 @@ def merge(
     bucket: Column,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     affected: Callable[[DataFrame], DataFrame] | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``changes`` into a table, which is made if there is none, and return the table.
 
     ``combine`` gets the present rows of the touched buckets and the changes, and
     returns these buckets' new rows; both have the same columns.  ``bucket``
     is computed from them.  Touched are the buckets of the changes and those of the
-    present rows that ``affected`` selects.
+    present rows that ``affected`` selects.  Where the changes are costly to
+    compute, ``keys`` gives rows with the same buckets more cheaply.
     """
     present, schema = _manifest(spark, target, name) or ({}, changes.schema)
-    keys = changes.select(bucket.alias(BUCKET))
-    if affected and present:
-        keys = keys.unionAll(affected(_read(spark, list(present.values()), schema)).select(bucket.alias(BUCKET)))
-    touched = {r[BUCKET] for r in keys.distinct().collect()}
-    if not touched and present:
-        return read(spark, target, name)
+    touched = set()
+    if present:
+        found = (changes if keys is None else keys).select(bucket.alias(BUCKET))
+        if affected:
+            found = found.unionAll(affected(_read(spark, list(present.values()), schema)).select(bucket.alias(BUCKET)))
+        touched = {r[BUCKET] for r in found.distinct().collect()}
+        if not touched:
+            return read(spark, target, name)
     old = _read(spark, [p for b, p in present.items() if b in touched], schema)
     folder = f"{target.rstrip('/')}/{name}/data/{uuid.uuid4().hex}"
     # Adaptive execution cuts large buckets into several files, and packs small ones into one task.

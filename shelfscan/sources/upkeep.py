@@ -33,20 +33,26 @@ def rows_with_exports(docs: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.groupBy(*spec.columns).agg(F.sort_array(F.collect_set(F.coalesce(EXPORT, F.lit(0)))).alias(GIVEN_BY))
 
 
-def _replace(spark: SparkSession, target: str, name: str, new: DataFrame, replaced: Callable[[Column], Column]) -> tuple[str, int, int]:
-    """Put ``new`` in place of what the exports that ``replaced`` selects gave table ``name``; its rows before and after."""
-    spec = RECEIPT_SPECS[name]
+def _replace(spark: SparkSession, target: str, name: str, new: DataFrame | None, replaced: Callable[[Column], Column]) -> tuple[str, int, int]:
+    """Put ``new``, if any, in place of what the exports that ``replaced`` selects gave table ``name``; its rows before and after."""
+    spec, present = RECEIPT_SPECS[name], buckets.exists(spark, target, name)
 
     def combine(old: DataFrame, changes: DataFrame) -> DataFrame:
+        # Stored rows are distinct, and so are new ones; only both together may hold a row twice.
+        if not present:
+            return changes
         others = old.withColumn(GIVEN_BY, F.filter(GIVEN_BY, lambda e: ~replaced(e))).filter(F.size(GIVEN_BY) > 0)
+        if new is None:
+            return others
         exports = F.array_distinct(F.flatten(F.collect_list(GIVEN_BY)))
         return others.unionByName(changes).groupBy(*spec.columns).agg(F.sort_array(exports).alias(GIVEN_BY))
 
     def affected(old: DataFrame) -> DataFrame:
         return old.filter(F.exists(GIVEN_BY, replaced))
 
-    before = buckets.read(spark, target, name).count() if buckets.exists(spark, target, name) else 0
-    return name, before, buckets.merge(spark, target, name, new, _bucket(spec), combine, affected).count()
+    before = buckets.read(spark, target, name).count() if present else 0
+    changes = spark.createDataFrame([], buckets.read(spark, target, name).schema) if new is None else new
+    return name, before, buckets.merge(spark, target, name, changes, _bucket(spec), combine, affected).count()
 
 
 def load_exports(spark: SparkSession, target: str, docs: DataFrame) -> DataFrame:
@@ -69,8 +75,7 @@ def withdraw_exports(spark: SparkSession, target: str, first: int, last: int) ->
     """
     counts = []
     for name in RECEIPT_SPECS:
-        nothing = spark.createDataFrame([], buckets.read(spark, target, name).schema)
-        _, before, after = _replace(spark, target, name, nothing, lambda e: e.between(first, last))
+        _, before, after = _replace(spark, target, name, None, lambda e: e.between(first, last))
         counts.append((name, before, before - after))
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_removed bigint")
 

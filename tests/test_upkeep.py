@@ -94,3 +94,19 @@ def test_merging_exports_in_two_parts(spark, data_root, tmp_path):
         for part in ("late", "early", "late"):
             merged = job(spark, f"{tmp_path}/{part}", target=f"{tmp_path}/tables")
         assert same(merged, job(spark, f"{data_root}/sf0.001"))
+
+
+def counted(rows):
+    """``rows``, and a counter of how many of them were computed."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(_):
+        seen.add(1)
+        return True
+
+    return rows.filter(F.udf(count, "boolean").asNondeterministic()(F.col("key"))), seen
+
+
+def test_first_merge_computes_the_changes_once(spark, tmp_path):
+    changes, seen = counted(spark.createDataFrame([(1, "a"), (2, "b")], "key int, text string"))
+    assert buckets.merge(spark, str(tmp_path), "t", changes, F.col("key"), lambda old, new: new).count() == seen.value == 2
