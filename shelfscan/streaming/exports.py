@@ -98,7 +98,8 @@ def start_receipt_upserts(stream: DataFrame, root: str, checkpoint: str, availab
 
     def merge(docs: DataFrame, _: int) -> None:
         rows, bucket = current_receipt_rows(docs), buckets.by_creation("receiptId")
-        buckets.merge(docs.sparkSession, root, "current_receipts", rows, bucket, merge_receipt_versions)
+        ids = docs.select(F.col("_id").alias("receiptId"))
+        buckets.merge(docs.sparkSession, root, "current_receipts", rows, bucket, merge_receipt_versions, keys=ids)
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 

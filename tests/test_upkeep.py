@@ -110,3 +110,11 @@ def counted(rows):
 def test_first_merge_computes_the_changes_once(spark, tmp_path):
     changes, seen = counted(spark.createDataFrame([(1, "a"), (2, "b")], "key int, text string"))
     assert buckets.merge(spark, str(tmp_path), "t", changes, F.col("key"), lambda old, new: new).count() == seen.value == 2
+
+
+def test_later_merge_with_keys_computes_the_changes_once(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "key int, text string")
+    buckets.merge(spark, str(tmp_path), "t", rows, F.col("key"), lambda old, new: new)
+    changes, seen = counted(rows.filter("key = 2"))
+    merged = buckets.merge(spark, str(tmp_path), "t", changes, F.col("key"), lambda old, new: new, keys=rows.filter("key = 2"))
+    assert merged.count() == 2 and seen.value == 1
