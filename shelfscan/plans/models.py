@@ -27,6 +27,8 @@ from shelfscan.operators.joins import spread_left_join
 from shelfscan.operators.nested import LINES, explode_lines
 from shelfscan.operators.versions import current_documents
 from shelfscan.plans.receipts import line_count, line_units
+from shelfscan.session import scratch_path
+from shelfscan.sources.storage import replace_table
 
 # Width of the hashed word space for brand proposals.
 BRAND_HASH_FEATURES = 1 << 12
@@ -113,8 +115,10 @@ def predict_missing_brand(docs: DataFrame, brand_docs: DataFrame) -> DataFrame:
     with its probability).  Lines with neither a barcode nor an informative
     description get no proposal.
     """
-    lines = brand_lines(docs)
-    training = brand_training_rows(lines, brand_docs)
+    spark, scratch = docs.sparkSession, scratch_path(docs.sparkSession, "brands")
+    # Both are read several times; stored, the exports are parsed once.
+    lines = replace_table(spark, brand_lines(docs), scratch, "lines")
+    training = replace_table(spark, brand_training_rows(lines, brand_docs), scratch, "training")
     model = fit_brand_model(training)
     single = (
         lines.filter(F.col("barcode").isNotNull() & F.col("brandCode").isNotNull())
@@ -127,8 +131,13 @@ def predict_missing_brand(docs: DataFrame, brand_docs: DataFrame) -> DataFrame:
         F.col("description").isNotNull() & (F.lower(F.trim("description")) != "item not found")
     )
     todo = spread_left_join(lines.filter(F.col("brandCode").isNull() & informative), single, "barcode")
-    scored = apply_brand_model(model, todo)
-    return scored.select(
+    # Many lines say the same, and the model looks at nothing else.
+    said = todo.filter(F.col("_code").isNull()).select("barcode", "description").distinct()
+    scored = apply_brand_model(model, said).select(
+        F.col("barcode").alias("_barcode"), F.col("description").alias("_description"), "predicted_brandCode", "probability"
+    )
+    same = F.col("barcode").eqNullSafe(F.col("_barcode")) & F.col("description").eqNullSafe(F.col("_description"))
+    return todo.join(scored, same, "left").select(
         "receiptId",
         "partnerItemId",
         "barcode",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscan import jobs
 from shelfscan.functions.decimals import decimal_or_null
 from shelfscan.operators.versions import current_documents
 from shelfscan.plans import approx, models, receipts, tables
@@ -94,3 +95,11 @@ def test_rejection_model_ranks_held_out_receipts(docs):
         scored.withColumn("y", F.col("y").cast("double"))
     )
     assert auc > 0.6
+
+
+def test_scoring_parses_no_export_again(spark, data_root):
+    """What is returned reads stored lines and features, not the exports that they were taken from."""
+    folder = f"{data_root}/sf0.001"
+    for scored in (jobs.predict_missing_brand(spark, folder),):
+        assert not [f for f in scored.inputFiles() if "receipt_docs" in f]
+        assert not scored.isEmpty()
