@@ -227,7 +227,9 @@ def score_rejection(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def predict_receipt_rejection(docs: DataFrame) -> DataFrame:
     """Rejection probability of each current PENDING or SUBMITTED receipt, learned from settled ones."""
-    features = receipt_features(docs)
+    spark = docs.sparkSession
+    # Fitting reads the features several times; stored, the exports are parsed once.
+    features = replace_table(spark, receipt_features(docs), scratch_path(spark, "rejection"), "features")
     model = fit_rejection_model(features)
     open_ = features.filter(F.col("rewardsReceiptStatus").isin(*OPEN))
     return score_rejection(model, open_).select("receiptId", "userId", "rewardsReceiptStatus", "rejection_probability")

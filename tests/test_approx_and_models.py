@@ -100,6 +100,6 @@ def test_rejection_model_ranks_held_out_receipts(docs):
 def test_scoring_parses_no_export_again(spark, data_root):
     """What is returned reads stored lines and features, not the exports that they were taken from."""
     folder = f"{data_root}/sf0.001"
-    for scored in (jobs.predict_missing_brand(spark, folder),):
+    for scored in (jobs.predict_receipt_rejection(spark, folder), jobs.predict_missing_brand(spark, folder)):
         assert not [f for f in scored.inputFiles() if "receipt_docs" in f]
         assert not scored.isEmpty()
