@@ -109,6 +109,20 @@ def brand_variants(items: DataFrame) -> DataFrame:
     )
 
 
+def barcode_month_units(receipts: DataFrame, purchases: DataFrame, month: Column, row_filter: Column | None = None) -> DataFrame:
+    """Per (barcode, month): units ``q`` (NULL if all NULL) and joined lines ``n``; lines without barcode or month are dropped."""
+    r = receipts.select(*JOIN_KEYS, "dateScanned")
+    p = purchases.select(*JOIN_KEYS, "barcode", "quantityPurchased").filter(F.col("barcode").isNotNull())
+    if row_filter is not None:
+        r = r.filter(row_filter)
+    lines = r.join(p, JOIN_KEYS, "inner").select("barcode", "quantityPurchased", month.alias("month"))
+    return (
+        lines.filter(F.col("month").isNotNull())
+        .groupBy("barcode", "month")
+        .agg(F.sum("quantityPurchased").alias("q"), F.count(F.lit(1)).alias("n"))
+    )
+
+
 def brand_month_units(
     receipts: DataFrame,
     purchases: DataFrame,
@@ -123,18 +137,9 @@ def brand_month_units(
     per (barcode, month) before the items join, which is exact because the
     items side only multiplies each line by its variant count.
     """
-    r = receipts.select(*JOIN_KEYS, "dateScanned")
-    p = purchases.select(*JOIN_KEYS, "barcode", "quantityPurchased").filter(F.col("barcode").isNotNull())
-    if row_filter is not None:
-        r = r.filter(row_filter)
-    lines = r.join(p, JOIN_KEYS, "inner").select("barcode", "quantityPurchased", month.alias("month"))
-    per_barcode = (
-        lines.filter(F.col("month").isNotNull())
-        .groupBy("barcode", "month")
-        .agg(F.sum("quantityPurchased").alias("q"), F.count(F.lit(1)).alias("n"))
-    )
     return (
-        per_barcode.join(brand_variants(items), "barcode", "inner")
+        barcode_month_units(receipts, purchases, month, row_filter)
+        .join(brand_variants(items), "barcode", "inner")
         .groupBy("brandCode", "month")
         .agg(
             F.sum(F.col("q") * F.col("variants")).cast("bigint").alias("units"),

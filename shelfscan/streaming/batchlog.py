@@ -30,9 +30,9 @@ class BatchLog:
         p = sc._jvm.org.apache.hadoop.fs.Path(self._path(name))
         return bool(p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p))
 
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Store ``df`` as the entries of ``batch_id`` (replacing a partial earlier attempt)."""
-        df.write.mode("overwrite").parquet(f"{self._path(name)}/batch_id={int(batch_id)}")
+    def write(self, df: DataFrame, name: str, batch_id: int, by: str | None = None) -> None:
+        """Store ``df`` as the entries of ``batch_id`` (replacing a partial earlier attempt), in one folder for each value of ``by``."""
+        df.write.mode("overwrite").partitionBy(*([by] if by else [])).parquet(f"{self._path(name)}/batch_id={int(batch_id)}")
 
     def holds(self, name: str, batch_id: int) -> bool:
         """Whether the entries of ``batch_id`` are complete."""
@@ -48,6 +48,10 @@ class BatchLog:
             df = df.filter(F.col("batch_id") < F.lit(int(before)))
         return df
 
+    def read_batch(self, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """The entries of one batch, without the ``batch_id`` column."""
+        return self.read(name, schema).filter(F.col("batch_id") == F.lit(int(batch_id))).drop("batch_id")
+
     def read_rows(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Like :meth:`read` without the ``batch_id`` column."""
         return self.read(name, schema, before).drop("batch_id")

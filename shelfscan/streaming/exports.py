@@ -11,28 +11,23 @@ read with ``read_*``.
   (``dropDuplicates``, streaming aggregation) with exactly-once sinks.
 * Current receipts are merged into a table of which each micro-batch
   rewrites only the buckets it touches.
-* Top brands joins distinct header versions and lines in a stream-stream
-  join on the receipt keys, then meets the items side in one keyed
-  ``applyInPandasWithState`` step per barcode.
-* Late arrivals and scan sessions run in ``foreachBatch`` over a
+* Top brands, late arrivals and scan sessions run in ``foreachBatch`` over a
   :class:`BatchLog`, each batch computed only from earlier batches.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfscan.functions.dates import epoch_ms_to_ts, month_label, month_year_label, year_label
 from shelfscan.operators.nested import has_lines
 from shelfscan.operators.sequences import sessions
 from shelfscan.plans import reports
 from shelfscan.plans.receipts import current_receipt_rows, merge_receipt_versions
-from shelfscan.plans.tables import ITEMS_SPEC, PURCHASES_SPEC, RECEIPTS_SPEC, build_purchases, flat_rows, header_column
+from shelfscan.plans.tables import RECEIPTS_SPEC, build_items, build_purchases, build_receipts, header_column
 from shelfscan.sources import buckets
 from shelfscan.sources.exports import RECEIPT_DOCS_SCHEMA
 from shelfscan.streaming.batchlog import BatchLog
@@ -164,149 +159,65 @@ _BRAND_DELTAS = T.StructType(
         T.StructField("n", T.LongType()),
     ]
 )
-_BARCODE_STATE = T.StructType(
+_BARCODE_SUMS = T.StructType(
     [
-        T.StructField("months", T.ArrayType(T.StringType())),
-        T.StructField("month_units", T.ArrayType(T.LongType())),
-        T.StructField("month_lines", T.ArrayType(T.LongType())),
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("item_brands", T.ArrayType(T.StringType())),
+        T.StructField("barcode", T.StringType()),
+        T.StructField("month_start", T.StringType()),
+        T.StructField("q", T.LongType()),
+        T.StructField("n", T.LongType()),
     ]
 )
+_WEEK = T.StructField("week", T.IntegerType())
+_DOCS_BY_WEEK = T.StructType([*RECEIPT_DOCS_SCHEMA.fields, _WEEK])
 
 
-def _none(v):
-    """A pandas cell as a Python value, with NaN and NA as None."""
-    return None if pd.isna(v) else v
-
-
-def _add(acc: dict, key, q, n: int) -> None:
-    """Adds ``q`` units (NULL ignored, as SQL ``sum`` does) and ``n`` lines to ``acc[key]``."""
-    old_q, old_n = acc.get(key, (None, 0))
-    acc[key] = (old_q if q is None else (old_q or 0) + int(q), old_n + n)
-
-
-def _frame(acc: dict, first: str) -> pd.DataFrame:
-    rows = [(k[0], k[1], q, n) for k, (q, n) in acc.items()]
-    out = pd.DataFrame(rows, columns=[first, "month_start", "q", "n"])
-    out["q"] = out["q"].astype("Int64")
-    out["n"] = out["n"].astype("int64")
-    return out
-
-
-def _barcode_brands_step(key, frames, state):
-    """Per barcode: change in units per (brandCode, scan month).
-
-    The state holds the line sums per scan month and the distinct items rows
-    (with brand) of this barcode.  New line sums count once per items row
-    carrying a brand; earlier line sums count once more per new items row.
-    """
-    old = state.get if state.exists else ([], [], [], [], [])
-    months, month_units, month_lines, items, item_brands = (list(x) for x in old)
-    sums = {m: (_none(q), int(n)) for m, q, n in zip(months, month_units, month_lines)}
-    seen_items = set(items)
-    new_sums: dict = {}
-    new_items: dict[str, str] = {}
-    for f in frames:
-        for kind, fp, brand, month, q, n in zip(f["kind"], f["fp"], f["brandCode"], f["month_start"], f["q"], f["n"]):
-            if kind == "i":
-                if fp not in seen_items:
-                    new_items.setdefault(fp, _none(brand))
-            else:
-                _add(new_sums, month, _none(q), int(n))
-    if not new_sums and not new_items:
-        return
-    acc: dict = {}
-    all_brands = item_brands + list(new_items.values())
-    for month, (q, n) in new_sums.items():
-        for brand in all_brands:
-            _add(acc, (brand, month), q, n)
-    for month, (q, n) in sums.items():
-        for brand in new_items.values():
-            _add(acc, (brand, month), q, n)
-    for month, (q, n) in new_sums.items():
-        _add(sums, month, q, n)
-    state.update(
-        (
-            list(sums),
-            [q for q, _ in sums.values()],
-            [n for _, n in sums.values()],
-            items + list(new_items),
-            all_brands,
-        )
-    )
-    if acc:
-        yield _frame(acc, "brandCode")
+def _same_weeks(log: BatchLog, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Entries of earlier batches in those weeks that the batch has entries in, too."""
+    weeks = [r[0] for r in log.read_batch(name, schema, batch_id).select("week").distinct().collect()]
+    return log.read_rows(name, schema, batch_id).filter(F.col("week").isin(weeks))
 
 
-def _fingerprint(df: DataFrame) -> Column:
-    """The whole row as JSON text: equal rows, and only those, give equal text."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+def _barcode_sums(docs: DataFrame) -> DataFrame:
+    month = F.date_format(F.trunc(F.to_date("dateScanned"), "month"), "yyyy-MM-dd")
+    return reports.barcode_month_units(build_receipts(docs), build_purchases(docs), month).withColumnRenamed("month", "month_start")
 
 
-def brand_unit_changes(docs: DataFrame) -> DataFrame:
-    """Streaming changes in units per (brandCode, scan month) as receipt documents arrive.
+def _brands_batch(log: BatchLog, docs: DataFrame, batch_id: int) -> None:
+    """Log the change in units per (brandCode, scan month) that these documents make.
 
-    Distinct header versions and distinct lines (each compared whole) meet
-    in a stream-stream inner join on the receipt join keys, whose state
-    store holds the rows by key; NULL keys never match, as in the batch
-    report.  The joined lines then meet the barcode's items rows in one
-    keyed stateful step per barcode, which holds only that barcode's line
-    sums per month and its distinct items rows.
+    Headers and lines only meet within a receipt.  So the change in a barcode's
+    sums is what the batch's receipts give with these documents, less what they gave before.
     """
-    keys = reports.JOIN_KEYS
-    present = F.col("receiptId").isNotNull() & F.col("purchaseDate").isNotNull() & F.col("userId").isNotNull()
-    r = flat_rows(docs, RECEIPTS_SPEC)
-    heads = (
-        r.filter(present & F.col("dateScanned").isNotNull())
-        .select(
-            *keys,
-            _fingerprint(r).alias("_head"),
-            F.date_format(F.trunc(F.to_date("dateScanned"), "month"), "yyyy-MM-dd").alias("month_start"),
-        )
-        .dropDuplicates(["_head"])
-    )
-    p = flat_rows(docs, PURCHASES_SPEC)
-    lines = (
-        p.filter(present & F.col("barcode").isNotNull())
-        .select(*keys, _fingerprint(p).alias("_line"), "barcode", F.col("quantityPurchased").cast("bigint").alias("q"))
-        .dropDuplicates(["_line"])
-    )
-    joined = heads.join(lines, keys, "inner").select(
-        "barcode",
-        F.lit("l").alias("kind"),
-        F.lit(None).cast("string").alias("fp"),
-        F.lit(None).cast("string").alias("brandCode"),
-        "month_start",
-        "q",
-        F.lit(1).cast("bigint").alias("n"),
-    )
-    i = flat_rows(docs, ITEMS_SPEC)
-    items = i.filter(F.col("barcode").isNotNull()).select(
-        "barcode",
-        F.lit("i").alias("kind"),
-        _fingerprint(i).alias("fp"),
-        "brandCode",
-        F.lit(None).cast("string").alias("month_start"),
-        F.lit(None).cast("bigint").alias("q"),
-        F.lit(None).cast("bigint").alias("n"),
-    )
-    return joined.unionByName(items).groupBy("barcode").applyInPandasWithState(
-        _barcode_brands_step, _BRAND_DELTAS, _BARCODE_STATE, "append", GroupStateTimeout.NoTimeout
+    log.write(docs.withColumn("week", buckets.by_creation("_id")), "documents", batch_id, by="week")
+    new = log.read_batch("documents", _DOCS_BY_WEEK, batch_id)
+    again = _same_weeks(log, "documents", _DOCS_BY_WEEK, batch_id).join(new.select("_id"), "_id", "left_semi").select(*new.columns)
+    # Stored, as the documents of these receipts are read several times.
+    log.write(again, "documents_again", batch_id)
+    again = log.read_batch("documents_again", _DOCS_BY_WEEK, batch_id)
+    before = _barcode_sums(again).select("barcode", "month_start", (-F.col("q")).alias("q"), (-F.col("n")).alias("n"))
+    sums = _barcode_sums(again.unionByName(new)).unionByName(before).groupBy("barcode", "month_start").agg(F.sum("q").alias("q"), F.sum("n").alias("n"))
+    log.write(sums.filter("n > 0"), "barcode_sums", batch_id)
+
+    items = build_items(new).filter(F.col("barcode").isNotNull())
+    log.write(items.subtract(log.read_rows("items", items.schema, batch_id)), "items", batch_id)
+    # New sums count for every items row of their barcode, earlier sums for the new rows only.
+    parts = (
+        (log.read_batch("barcode_sums", _BARCODE_SUMS, batch_id), log.read_rows("items", items.schema, batch_id + 1)),
+        (log.read_rows("barcode_sums", _BARCODE_SUMS, batch_id), log.read_batch("items", items.schema, batch_id)),
     )
+    each, more = (s.join(reports.brand_variants(i), "barcode").select("brandCode", "month_start", *[(F.col(c) * F.col("variants")).alias(c) for c in "qn"]) for s, i in parts)
+    changes = each.unionByName(more).groupBy("brandCode", "month_start").agg(F.sum("q").alias("q"), F.sum("n").alias("n"))
+    log.write(changes, "brand_changes", batch_id)
 
 
 def start_top_brands_by_month(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain brand totals per scan month as lines, headers and items rows arrive, in any order.
 
-    The changes from :func:`brand_unit_changes` are appended to a Parquet
-    folder under ``root`` with an exactly-once file sink; the keyed state
-    lives in the checkpoint, so a micro-batch costs work in proportion to
-    its own rows and the keys they touch, not to the history.
+    Each micro-batch logs the changes that it makes.  Of earlier documents it
+    reads those created in the same weeks as its own, and joins only those of its own receipts.
     """
-    changes = brand_unit_changes(stream.drop("export_batch", "exported_at"))
-    writer = changes.writeStream.format("parquet").option("path", f"{root.rstrip('/')}/brand_changes").outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    log = BatchLog(stream.sparkSession, root)
+    return start_batches(stream, lambda docs, batch_id: _brands_batch(log, docs, batch_id), checkpoint, available_now)
 
 
 def read_top_brands_by_month(

@@ -101,6 +101,14 @@ def test_stream_brand_totals_on_exports(spark, data_root, tmp_path):
     assert _equal(got, _batch_totals(docs))
 
 
+def test_brand_totals_reread_only_repeated_receipts(spark, tmp_path):
+    """Of the first part, the second one needs the documents of r1 and r2, which it brings again; r4 stays unread."""
+    other = FIRST[0].replace('"r1"', '"r4"')
+    root = _run_parts(spark, str(tmp_path), [_docs(spark, [*FIRST, other], 1), _docs(spark, SECOND, 2)], st.start_top_brands_by_month)
+    again = spark.read.parquet(f"{root}/documents_again")
+    assert sorted((r.batch_id, r._id) for r in again.select("batch_id", "_id").collect()) == [(1, "r1"), (1, "r2")]
+
+
 # Scans made up for the test, minutes after 2021-01-01 00:00 UTC.  The second
 # part brings s7, which joins u1's two sessions into one; an earlier scan of
 # s5 by u3, which takes s5 away from u2; a copy of s6 naming u1, which had no
