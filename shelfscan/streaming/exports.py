@@ -322,12 +322,14 @@ _SESSIONS_SCHEMA = T.StructType(
         T.StructField("events", T.LongType()),
     ]
 )
+_SCANS_BY_WEEK = T.StructType([*_SCANS_SCHEMA.fields, _WEEK])
+_SCAN_CHANGES = T.StructType([T.StructField("userId", T.StringType()), T.StructField("scanned", T.LongType()), T.StructField("n", T.LongType())])
 _TOUCHED_SCHEMA = T.StructType([T.StructField("userId", T.StringType())])
 
 
-def _scan_order(prefix: str = "") -> Column:
+def _scan_order() -> Column:
     """Earliest scan first; among equally early rows those that name a user, the latest version before others."""
-    scanned, modified, user = (F.col(prefix + c) for c in ("scanned", "modified", "userId"))
+    scanned, modified, user = (F.col(c) for c in ("scanned", "modified", "userId"))
     return F.struct(scanned.alias("scanned"), user.isNull().alias("no_user"), (-modified).alias("age"), user.alias("userId"))
 
 
@@ -344,44 +346,24 @@ def _first_scans(scans: DataFrame) -> DataFrame:
 
 
 def _sessions_batch(log: BatchLog, docs: DataFrame, batch_id: int, gap_ms: int) -> None:
-    new = _first_scans(_scans(docs))
-    # The logged history is only ever filtered by keys of this batch (semi
-    # joins), so its rows are scanned but only those of the receipts and
-    # users the batch touches are shuffled and aggregated.
-    history = log.read_rows("scans", _SCANS_SCHEMA, batch_id)
-    prior = _first_scans(history.join(new.select("receiptId"), "receiptId", "left_semi"))
-    o = prior.select("receiptId", *[F.col(c).alias(f"old_{c}") for c in ("scanned", "modified", "userId")])
-    changed = (
-        new.join(o, "receiptId", "left")
-        .filter(F.col("old_scanned").isNull() | (_scan_order() < _scan_order("old_")))
-        .persist()
+    """Log which scans each user gains and loses by these documents, and the sessions of those users."""
+    log.write(_first_scans(_scans(docs)).withColumn("week", buckets.by_creation("receiptId")), "scans", batch_id, by="week")
+    new = log.read_batch("scans", _SCANS_BY_WEEK, batch_id).withColumn("new", F.lit(True))
+    seen = _same_weeks(log, "scans", _SCANS_BY_WEEK, batch_id).withColumn("new", F.lit(False))
+    both = new.unionByName(seen).groupBy("receiptId").agg(
+        F.max("new").alias("mentioned"), F.min(F.when(~F.col("new"), _scan_order())).alias("old"), F.min(_scan_order()).alias("now")
     )
-    touched = (
-        changed.select("userId")
-        .unionByName(changed.select(F.col("old_userId").alias("userId")))
-        .filter(F.col("userId").isNotNull())
-        .distinct()
-        .persist()
-    )
-    try:
-        # A receipt a touched user may hold now was either logged with that
-        # user before or changed in this batch; its first scan is the
-        # earliest of all its logged rows and its change.
-        changes = changed.select("receiptId", "scanned", "modified", "userId")
-        theirs = (
-            history.join(touched, "userId", "left_semi")
-            .select("receiptId")
-            .unionByName(changes.select("receiptId"))
-            .distinct()
-        )
-        current = _first_scans(history.join(theirs, "receiptId", "left_semi").unionByName(changes))
-        mine = current.filter(F.col("userId").isNotNull()).join(touched, "userId", "left_semi")
-        log.write(sessions(mine, "userId", "scanned", gap_ms), "sessions", batch_id)
-        log.write(changes, "scans", batch_id)
-        log.write(touched, "touched", batch_id)
-    finally:
-        touched.unpersist()
-        changed.unpersist()
+    # A later version with the same user and time changes no session.
+    moved = both.filter("mentioned AND (old IS NULL OR NOT (old.userId <=> now.userId AND old.scanned <=> now.scanned))")
+    each = moved.select(F.inline(F.array(*[F.struct(F.col(f"{s}.userId"), F.col(f"{s}.scanned"), F.lit(n).cast("long").alias("n")) for s, n in (("old", -1), ("now", 1))])))
+    log.write(each.filter("userId IS NOT NULL").groupBy("userId", "scanned").agg(F.sum("n").alias("n")), "scan_changes", batch_id)
+    log.write(log.read_batch("scan_changes", _SCAN_CHANGES, batch_id).select("userId").distinct(), "touched", batch_id)
+
+    touched = log.read_batch("touched", _TOUCHED_SCHEMA, batch_id)
+    changes = log.read_rows("scan_changes", _SCAN_CHANGES, batch_id + 1).join(touched, "userId", "left_semi")
+    held = changes.groupBy("userId", "scanned").agg(F.sum("n").cast("int").alias("n")).filter("n > 0")
+    mine = held.select("userId", "scanned", F.explode(F.array_repeat(F.lit(1), F.col("n"))))
+    log.write(sessions(mine, "userId", "scanned", gap_ms), "sessions", batch_id)
 
 
 def start_scan_sessions(

@@ -147,6 +147,14 @@ def test_user_of_a_session_is_that_of_the_latest_version(spark, tmp_path, order)
     assert [r.userId for r in st.read_scan_sessions(spark, root).filter("receipts > 0").collect()] == ["u2"]
 
 
+def test_later_version_of_a_scan_touches_no_sessions(spark, tmp_path):
+    """Made-up scans: s1 comes again with a later version only, s2 is new."""
+    parts = [_docs(spark, [_scan_line("s1", "u1", 0, 1)], 1), _docs(spark, [_scan_line("s1", "u1", 0, 2), _scan_line("s2", "u2", 0, 1)], 2)]
+    root = _run_parts(spark, str(tmp_path), parts, st.start_scan_sessions)
+    assert [r.userId for r in spark.read.parquet(f"{root}/touched").filter("batch_id = 1").collect()] == ["u2"]
+    assert _equal(st.read_scan_sessions(spark, root), st.sessions_from_docs(parts[0].unionByName(parts[1])))
+
+
 def test_stream_of_current_receipts(spark, data_root, tmp_path):
     """Merged part by part, the newest first, the table equals the current receipts of all exports."""
     docs = receipt_docs(spark, f"{data_root}/odd")
