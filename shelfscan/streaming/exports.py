stream_late_receipts: find each micro-batch's latest scans once

Symptom: Each micro-batch went through its documents five times, and worked out the latest scan per export batch again for every table it logs.
Evidence: On 0.01 GB of receipts one run took 136 stages and 909 tasks, read 130508 rows and shuffled 51 MB, part of it whole documents.
Fix: The latest scans are logged first and read back from there; documents meet them in a broadcast join, as there is one row per export batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 530 -> 448 s, shuffle 5.11 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 52.68 -> 21.40 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1684 -> 1361 s, shuffle 31.03 -> 15.40 GB, spill 0.68 -> 0.70 GB, read 236.28 -> 127.18 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 496 -> 455 s, shuffle 5.08 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 38.67 -> 21.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -250,20 +250,21 @@ _LATE_COUNTS_SCHEMA = T.StructType(
 )
 
 
+def _latest_scans_before(log: BatchLog, batch_id: int) -> DataFrame:
+    """For each export batch seen so far, the latest scan in those before it: a small, date-bounded table."""
+    seen = log.read_rows("maxima", _MAXIMA_SCHEMA, batch_id + 1)
+    per_batch = seen.groupBy("export_batch").agg(F.max("max_scanned").alias("max_scanned"))
+    earlier = Window.orderBy("export_batch").rowsBetween(Window.unboundedPreceding, -1)
+    return per_batch.select("export_batch", F.max("max_scanned").over(earlier).alias("_prev_max"))
+
+
 def _late_batch(log: BatchLog, docs: DataFrame, batch_id: int, delay_ms: int) -> None:
     docs = docs.persist()
     try:
-        here = docs.groupBy("export_batch").agg(F.max("dateScanned").alias("max_scanned"))
-        seen = log.read_rows("maxima", _MAXIMA_SCHEMA, batch_id).unionByName(here)
-        per_batch = seen.groupBy("export_batch").agg(F.max("max_scanned").alias("max_scanned"))
-        # One row per export batch ever seen: a small, date-bounded table.
-        before = per_batch.select(
-            "export_batch",
-            F.max("max_scanned")
-            .over(Window.orderBy("export_batch").rowsBetween(Window.unboundedPreceding, -1))
-            .alias("_prev_max"),
-        )
-        marked = docs.join(before, "export_batch", "inner").withColumn(
+        # Logged first, so that what follows doesn't look for the maxima in the documents again.
+        log.write(docs.groupBy("export_batch").agg(F.max("dateScanned").alias("max_scanned")), "maxima", batch_id)
+        before = _latest_scans_before(log, batch_id).persist()
+        marked = docs.join(F.broadcast(before), "export_batch", "inner").withColumn(
             "_late", F.coalesce(F.col("dateScanned") < F.col("_prev_max") - F.lit(delay_ms), F.lit(False))
         )
         counts = marked.groupBy("export_batch").agg(
@@ -271,7 +272,7 @@ def _late_batch(log: BatchLog, docs: DataFrame, batch_id: int, delay_ms: int) ->
         )
         log.write(marked.filter("_late").drop("_late", "_prev_max"), "late", batch_id)
         log.write(counts, "counts", batch_id)
-        log.write(here, "maxima", batch_id)
+        before.unpersist()
     finally:
         docs.unpersist()
 

@@ -18,6 +18,7 @@ from shelfscan.plans import reports, tables
 from shelfscan.plans.receipts import upsert_receipt_versions
 from shelfscan.sources.exports import RECEIPT_DOCS_SCHEMA, parse_receipt_export_lines, receipt_docs
 from shelfscan.streaming import exports as st
+from shelfscan.streaming.batchlog import BatchLog
 
 # Receipts made up for the test.  The second part brings a new header
 # version of r1 (its lines joined again), a repeat of r2 (no change), a new
@@ -109,6 +110,29 @@ def test_brand_totals_reread_only_repeated_receipts(spark, tmp_path):
     assert sorted((r.batch_id, r._id) for r in again.select("batch_id", "_id").collect()) == [(1, "r1"), (1, "r2")]
 
 
+def test_late_receipts_go_through_the_documents_once_per_result(spark, tmp_path, monkeypatch):
+    """Made-up receipts, scanned on these days of 2021 and exported in three batches, two of them at once."""
+    days = {1: (5, 20, None), 2: (12, 14, 40, 40), 3: (1, 32, 34, None)}
+    line = '{"_id":{"$oid":"%s"},"userId":null,"dateScanned":%s}'
+    made = {
+        batch: _docs(spark, [line % (f"r{batch}", "null" if d is None else '{"$date":%d}' % (1609459200000 + d * st.DAY_MS)) for d in scans], batch)
+        for batch, scans in days.items()
+    }
+    plans, write = {}, BatchLog.write
+
+    def noted(log, df, name, *args, **kwargs):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(log, df, name, *args, **kwargs)
+
+    monkeypatch.setattr(BatchLog, "write", noted)
+    root = _run_parts(spark, str(tmp_path), [made[1], made[2].unionByName(made[3])], st.start_late_receipts)
+    got = st.read_late_receipts(spark, root)
+    assert {tuple(r) for r in got.collect()} == {(1, 3, 0), (2, 4, 1), (3, 4, 2)}
+    assert _equal(got, st.late_receipts_from_docs(made[1].unionByName(made[2]).unionByName(made[3])))
+    assert st.read_late_documents(spark, root).count() == 3
+    assert {name: plan.count("InMemoryRelation [_id") for name, plan in plans.items()} == {"maxima": 1, "late": 1, "counts": 1}
+
+
 # Scans made up for the test, minutes after 2021-01-01 00:00 UTC.  The second
 # part brings s7, which joins u1's two sessions into one; an earlier scan of
 # s5 by u3, which takes s5 away from u2; a copy of s6 naming u1, which had no
