stream_top_brands_by_month: read whole earlier documents only where receipts repeat

Symptom: To find the few receipts that come again, each micro-batch read and shuffled all earlier documents of its weeks with all their lines.
Evidence: On 0.01 GB of receipts one run shuffled 116 MB and read 1101420 rows in 1581 tasks.
Fix: Repeated receipts are found by their ids alone, and whole documents are read only of the weeks that hold some. The weeks of a micro-batch come from its folder names instead of a scan; scan sessions use that too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1475 -> 1258 s, shuffle 9.53 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 11.76 -> 9.98 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 211 -> 211 MB; at 6 GB of input CPU 4887 -> 3982 s, shuffle 57.56 -> 32.46 GB, spill 0.68 -> 0.68 GB, read 69.26 -> 58.36 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1404 -> 1369 s, shuffle 9.44 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 11.67 -> 9.90 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 211 -> 211 MB.

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfscan.sources.storage import subfolders
+
 
 class BatchLog:
     """Append-only tables of per-batch entries under one root folder."""
@@ -34,6 +36,10 @@ class BatchLog:
         """Store ``df`` as the entries of ``batch_id`` (replacing a partial earlier attempt), in one folder for each value of ``by``."""
         df.write.mode("overwrite").partitionBy(*([by] if by else [])).parquet(f"{self._path(name)}/batch_id={int(batch_id)}")
 
+    def folders(self, name: str, batch_id: int) -> list[int]:
+        """The numbers by which :meth:`write` divided the entries of one batch, from the names of its folders."""
+        return [int(path.rsplit("=", 1)[1]) for path in subfolders(self.spark, f"{self._path(name)}/batch_id={int(batch_id)}")]
+
     def holds(self, name: str, batch_id: int) -> bool:
         """Whether the entries of ``batch_id`` are complete."""
         return self._exists(f"{name}/batch_id={int(batch_id)}/_SUCCESS")

@@ -168,13 +168,13 @@ _BARCODE_SUMS = T.StructType(
     ]
 )
 _WEEK = T.StructField("week", T.IntegerType())
+_REPEATED = T.StructType([T.StructField("_id", T.StringType()), _WEEK])
 _DOCS_BY_WEEK = T.StructType([*RECEIPT_DOCS_SCHEMA.fields, _WEEK])
 
 
 def _same_weeks(log: BatchLog, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """Entries of earlier batches in those weeks that the batch has entries in, too."""
-    weeks = [r[0] for r in log.read_batch(name, schema, batch_id).select("week").distinct().collect()]
-    return log.read_rows(name, schema, batch_id).filter(F.col("week").isin(weeks))
+    return log.read_rows(name, schema, batch_id).filter(F.col("week").isin(log.folders(name, batch_id)))
 
 
 def _barcode_sums(docs: DataFrame) -> DataFrame:
@@ -190,9 +190,14 @@ def _brands_batch(log: BatchLog, docs: DataFrame, batch_id: int) -> None:
     """
     log.write(docs.withColumn("week", buckets.by_creation("_id")), "documents", batch_id, by="week")
     new = log.read_batch("documents", _DOCS_BY_WEEK, batch_id)
-    again = _same_weeks(log, "documents", _DOCS_BY_WEEK, batch_id).join(new.select("_id"), "_id", "left_semi").select(*new.columns)
+    # Few receipts come again. Found by their ids alone, they tell which weeks' documents to read whole.
+    ids = _same_weeks(log, "documents", _DOCS_BY_WEEK, batch_id).select("_id", "week")
+    log.write(ids.join(new.select("_id"), "_id", "left_semi"), "repeated", batch_id)
+    repeated = log.read_batch("repeated", _REPEATED, batch_id)
+    weeks = [r.week for r in repeated.select("week").distinct().collect()]
+    earlier = log.read_rows("documents", _DOCS_BY_WEEK, batch_id).filter(F.col("week").isin(weeks))
     # Stored, as the documents of these receipts are read several times.
-    log.write(again, "documents_again", batch_id)
+    log.write(earlier.join(repeated, "_id", "left_semi").select(*new.columns), "documents_again", batch_id)
     again = log.read_batch("documents_again", _DOCS_BY_WEEK, batch_id)
     before = _barcode_sums(again).select("barcode", "month_start", (-F.col("q")).alias("q"), (-F.col("n")).alias("n"))
     sums = _barcode_sums(again.unionByName(new)).unionByName(before).groupBy("barcode", "month_start").agg(F.sum("q").alias("q"), F.sum("n").alias("n"))
@@ -213,8 +218,9 @@ def _brands_batch(log: BatchLog, docs: DataFrame, batch_id: int) -> None:
 def start_top_brands_by_month(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain brand totals per scan month as lines, headers and items rows arrive, in any order.
 
-    Each micro-batch logs the changes that it makes.  Of earlier documents it
-    reads those created in the same weeks as its own, and joins only those of its own receipts.
+    Each micro-batch logs the changes that it makes.  Of earlier documents
+    created in the same weeks as its own it reads the ids, and whole documents
+    only of weeks in which some of its own receipts came before.
     """
     log = BatchLog(stream.sparkSession, root)
     return start_batches(stream, lambda docs, batch_id: _brands_batch(log, docs, batch_id), checkpoint, available_now)

@@ -8,6 +8,7 @@ batch totals per (brand, scan month), in units and in joined lines.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pytest
@@ -60,6 +61,18 @@ def _run_parts(spark, tmp: str, parts: list[DataFrame], start) -> str:
     return root
 
 
+def _plans_of_writes(monkeypatch) -> dict[str, str]:
+    """From now on, gets the plan of the last write to each log by its name."""
+    plans, write = {}, BatchLog.write
+
+    def noted(log, df, name, *args, **kwargs):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(log, df, name, *args, **kwargs)
+
+    monkeypatch.setattr(BatchLog, "write", noted)
+    return plans
+
+
 def _stream_totals(spark, tmp: str, parts: list[DataFrame]) -> DataFrame:
     root = _run_parts(spark, tmp, parts, st.start_top_brands_by_month)
     changes = spark.read.parquet(f"{root}/brand_changes")
@@ -110,6 +123,15 @@ def test_brand_totals_reread_only_repeated_receipts(spark, tmp_path):
     assert sorted((r.batch_id, r._id) for r in again.select("batch_id", "_id").collect()) == [(1, "r1"), (1, "r2")]
 
 
+def test_brand_totals_read_whole_documents_of_weeks_with_repeats_only(spark, tmp_path, monkeypatch):
+    """Made-up receipts of the weeks 2661 and 2664: the second part repeats one of the first week and adds one to each."""
+    a, b, c, d = (FIRST[0].replace('"r1"', f'"{i}"') for i in ("5ff00000a", "60100000b", "5ff00000c", "60100000d"))
+    first, second = _docs(spark, [a, b], 1), _docs(spark, [a, c, d], 2)
+    plans = _plans_of_writes(monkeypatch)
+    assert _equal(_stream_totals(spark, str(tmp_path), [first, second]), _batch_totals(first.unionByName(second)))
+    assert set(re.findall(r"week#\d+ (?:= |IN \()([\d,]+)", plans["documents_again"])) == {"2661"}
+
+
 def test_late_receipts_go_through_the_documents_once_per_result(spark, tmp_path, monkeypatch):
     """Made-up receipts, scanned on these days of 2021 and exported in three batches, two of them at once."""
     days = {1: (5, 20, None), 2: (12, 14, 40, 40), 3: (1, 32, 34, None)}
@@ -118,13 +140,7 @@ def test_late_receipts_go_through_the_documents_once_per_result(spark, tmp_path,
         batch: _docs(spark, [line % (f"r{batch}", "null" if d is None else '{"$date":%d}' % (1609459200000 + d * st.DAY_MS)) for d in scans], batch)
         for batch, scans in days.items()
     }
-    plans, write = {}, BatchLog.write
-
-    def noted(log, df, name, *args, **kwargs):
-        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
-        write(log, df, name, *args, **kwargs)
-
-    monkeypatch.setattr(BatchLog, "write", noted)
+    plans = _plans_of_writes(monkeypatch)
     root = _run_parts(spark, str(tmp_path), [made[1], made[2].unionByName(made[3])], st.start_late_receipts)
     got = st.read_late_receipts(spark, root)
     assert {tuple(r) for r in got.collect()} == {(1, 3, 0), (2, 4, 1), (3, 4, 2)}
